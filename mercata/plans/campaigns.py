@@ -217,13 +217,11 @@ def campaign_by_channel_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame
     )
     covered = campaign_days(campaigns).select("CAMPAIGN_TYPE", *DAY_KEYS).distinct()
     daily = sales_by_day(tx, matchable=True)
-    sales = covered.join(daily, DAY_KEYS).groupBy("CAMPAIGN_TYPE").agg(
+    sales = covered.join(daily, DAY_KEYS).groupBy(F.col("CAMPAIGN_TYPE").alias("_type")).agg(
         F.sum("N").cast("long").alias("_n"),
         F.sum("AMOUNT_SUM").alias("_revenue"),
     )
-    joined = rows.join(sales, rows["CAMPAIGN_TYPE"].eqNullSafe(sales["CAMPAIGN_TYPE"]), "left").drop(
-        sales["CAMPAIGN_TYPE"]
-    )
+    joined = rows.join(sales, F.col("CAMPAIGN_TYPE").eqNullSafe(F.col("_type")), "left")
     out = joined.select(
         "CAMPAIGN_TYPE",
         "NB_CAMPAGNES",
@@ -251,12 +249,12 @@ def campaign_monthly_roi_entity(tx: DataFrame, campaigns: DataFrame) -> DataFram
         .select(*month, *CAMPAIGN_COLUMNS, COPIES)
         .distinct()
     )
-    spend = matched.groupBy("ANNEE", "MOIS").agg(
+    spend = matched.groupBy(F.col("ANNEE").alias("_y"), F.col("MOIS").alias("_m")).agg(
         F.count_distinct("CAMPAIGN_ID").alias("_active"),
         F.sum(times(exact("BUDGET"), COPIES)).alias("_budget"),
     )
-    cond = sales["ANNEE"].eqNullSafe(spend["ANNEE"]) & sales["MOIS"].eqNullSafe(spend["MOIS"])
-    joined = sales.join(spend, cond, "left").select(sales["*"], "_active", "_budget")
+    cond = F.col("ANNEE").eqNullSafe(F.col("_y")) & F.col("MOIS").eqNullSafe(F.col("_m"))
+    joined = sales.join(spend, cond, "left")
     out = joined.select(
         "ANNEE",
         "MOIS",
