@@ -39,7 +39,7 @@ def _keep(cond: Column) -> Column:
 
 
 def transactions_rule(raw: DataFrame) -> Column:
-    return _keep(F.col("transaction_id").isNotNull() & (SN("amount") > 0))
+    return F.col("transaction_id").isNotNull() & _keep(SN("amount") > 0)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -68,9 +68,8 @@ def quarantine_transactions(raw: DataFrame) -> DataFrame:
 
 def clean_promotions(raw: DataFrame) -> DataFrame:
     """Promotions with an ID, a positive discount fraction and an ordered period."""
-    rule = _keep(
-        F.col("promotion_id").isNotNull()
-        & (N("discount_percentage") > 0)
+    rule = F.col("promotion_id").isNotNull() & _keep(
+        (N("discount_percentage") > 0)
         & (D("start_date") <= D("end_date"))
     )
     return raw.where(rule).select(
@@ -86,9 +85,8 @@ def clean_promotions(raw: DataFrame) -> DataFrame:
 
 def clean_campaigns(raw: DataFrame) -> DataFrame:
     """Campaigns with an ID, a positive budget and an ordered period."""
-    rule = _keep(
-        F.col("campaign_id").isNotNull()
-        & (SN("budget") > 0)
+    rule = F.col("campaign_id").isNotNull() & _keep(
+        (SN("budget") > 0)
         & (D("start_date") <= D("end_date"))
     )
     return raw.where(rule).select(
@@ -135,7 +133,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Customers with an ID and a positive income; gender values are not mapped."""
-    rule = _keep(F.col("customer_id").isNotNull() & (SN("annual_income") > 0))
+    rule = F.col("customer_id").isNotNull() & _keep(SN("annual_income") > 0)
     return raw.where(rule).select(
         F.col("customer_id").alias("CUSTOMER_ID"),
         T("name").alias("NAME"),
@@ -155,9 +153,8 @@ def clean_service(raw: DataFrame) -> DataFrame:
     Satisfaction has no upper bound.  REGION is an extra column of the
     export that is not always filled.
     """
-    rule = _keep(
-        F.col("interaction_id").isNotNull()
-        & (N("duration_minutes") > 0)
+    rule = F.col("interaction_id").isNotNull() & _keep(
+        (N("duration_minutes") > 0)
         & (N("customer_satisfaction") > 0)
     )
     return raw.where(rule).select(
@@ -179,9 +176,8 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
 
     The cost is only trimmed, so inner spaces (``1 200``) make it unparsable.
     """
-    rule = _keep(
-        F.col("shipment_id").isNotNull()
-        & (N("shipping_cost") > 0)
+    rule = F.col("shipment_id").isNotNull() & _keep(
+        (N("shipping_cost") > 0)
         & (D("ship_date") <= D("estimated_delivery"))
     )
     return raw.where(rule).select(
@@ -200,9 +196,8 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
 
 def clean_suppliers(raw: DataFrame) -> DataFrame:
     """Suppliers with an ID, a positive lead time and a positive reliability."""
-    rule = _keep(
-        F.col("supplier_id").isNotNull()
-        & (N("lead_time") > 0)
+    rule = F.col("supplier_id").isNotNull() & _keep(
+        (N("lead_time") > 0)
         & (N("reliability_score") > 0)
     )
     return raw.where(rule).select(
@@ -220,7 +215,7 @@ def clean_suppliers(raw: DataFrame) -> DataFrame:
 
 def clean_employees(raw: DataFrame) -> DataFrame:
     """Employees with an ID and a positive salary; e-mails trimmed and lower-cased."""
-    rule = _keep(F.col("employee_id").isNotNull() & (SN("salary") > 0))
+    rule = F.col("employee_id").isNotNull() & _keep(SN("salary") > 0)
     return raw.where(rule).select(
         F.col("employee_id").alias("EMPLOYEE_ID"),
         T("name").alias("NAME"),
@@ -255,7 +250,7 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     )
     reorder = F.coalesce(F.col("CURRENT_STOCK") <= F.col("REORDER_POINT"), F.lit(False))
     return flat.where(
-        _keep(F.col("PRODUCT_ID").isNotNull() & (F.col("CURRENT_STOCK") >= 0))
+        F.col("PRODUCT_ID").isNotNull() & _keep(F.col("CURRENT_STOCK") >= 0)
     ).withColumn("REORDER_NEEDED", reorder)
 
 
@@ -278,11 +273,8 @@ def clean_stores(raw: DataFrame) -> DataFrame:
         json_number(v, "employee_count").alias("EMPLOYEE_COUNT"),
     )
     return flat.where(
-        _keep(
-            F.col("STORE_ID").isNotNull()
-            & (F.col("SQUARE_FOOTAGE") > 0)
-            & (F.col("EMPLOYEE_COUNT") > 0)
-        )
+        F.col("STORE_ID").isNotNull()
+        & _keep((F.col("SQUARE_FOOTAGE") > 0) & (F.col("EMPLOYEE_COUNT") > 0))
     )
 
 

@@ -19,6 +19,10 @@ for ``MART_ROWS`` mart rows with amount ``AMOUNT_TOTAL``.
 
 The promotion reports read the promotion mart, which has one row per
 promotion and is small.
+
+Both sides of every join here are day-level aggregates (regions x days), so
+no explicit broadcast is needed: adaptive execution measures the shuffled
+sides at run time and broadcasts the smaller one when it is under its limit.
 """
 
 from __future__ import annotations
@@ -31,7 +35,6 @@ from pyspark.sql import functions as F
 from mercata.functions.bands import discount_band_percent
 from mercata.functions.dates import month_of, period_label, year_of
 from mercata.functions.numeric import COUNT, exact, r2, roi_pct, safe_ratio, times
-from mercata.operators.broadcast import broadcast_if_small
 from mercata.operators.periods import COPIES, at_least_one, non_null
 from mercata.operators.relational import (
     distinct_values,
@@ -74,8 +77,7 @@ def sales_fact(
 ) -> DataFrame:
     """Sales mart rows summarised per (REGION, day, ``by``) with their multiplicity."""
     daily = sales_by_day(tx, extra_keys=list(by))
-    weights = broadcast_if_small(day_weights(promos, campaigns, shipments))
-    joined = daily.join(weights, DAY_KEYS, "left")
+    joined = daily.join(day_weights(promos, campaigns, shipments), DAY_KEYS, "left")
     weight = at_least_one("NP") * at_least_one("NC") * at_least_one("NS")
     return joined.select(
         year_of("TRANSACTION_DATE").alias("ANNEE"),
@@ -113,7 +115,7 @@ def campaign_fact(
     joined = (
         campaign_days(campaigns)
         .join(sales_by_day(tx, matchable=True), DAY_KEYS)
-        .join(broadcast_if_small(weights), DAY_KEYS, "left")
+        .join(weights, DAY_KEYS, "left")
     )
     copies = F.col(COPIES) * at_least_one("NP") * at_least_one("NS")
     rows = F.col("N") * copies
