@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.operators.partitioning import ensure_parallelism
+
 # Copies of one group emitted by a single generator row.
 PIECE = 100_000
 
@@ -95,7 +97,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, st
     ``order`` lists ``(column, "asc" | "desc")``; NULLs always sort last, and
     the remaining columns break ties ascending, so the choice is
     deterministic.  Implemented as ``min(struct(...))`` per key, which
-    aggregates partially before the shuffle (no window over a hot key).
+    aggregates partially before the shuffle, so a key repeated across a
+    large share of the table never lands whole in one task (a window
+    ``row_number`` would sort it there).
     """
     types = dict(df.dtypes)
     ranked = [c for c, _ in order]
@@ -105,5 +109,5 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, st
         null_flag, value = _sort_field(c, direction, types[c])
         fields += [null_flag.alias(f"_f{i}n"), value.alias(f"_f{i}v")]
     payload = F.struct(*[F.col(c) for c in df.columns if c not in keys]).alias("_row")
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields, payload)).alias("_best"))
+    best = ensure_parallelism(df).groupBy(*keys).agg(F.min(F.struct(*fields, payload)).alias("_best"))
     return best.select(*keys, "_best._row.*").select(*df.columns)

@@ -33,7 +33,8 @@ from mercata.functions.dates import (
     year_of,
 )
 from mercata.functions.numeric import COUNT, exact, r2, safe_ratio, times
-from mercata.operators.broadcast import broadcast_if_small
+from mercata.operators.broadcast import broadcast_all_if_small, broadcast_if_small
+from mercata.operators.partitioning import ensure_parallelism
 from mercata.operators.periods import COPIES, MATCH_DATE, at_least_one, non_null, period_days
 from mercata.plans.attribution import (
     DAY_KEYS,
@@ -98,7 +99,7 @@ def shipment_lookup(shipments: DataFrame) -> DataFrame:
 
 def _sale_part(tx: DataFrame) -> DataFrame:
     d = F.col("TRANSACTION_DATE")
-    return sales_only(tx).withColumns(
+    return ensure_parallelism(sales_only(tx)).withColumns(
         {"ANNEE": year_of(d), "MOIS": month_of(d), "JOUR_SEMAINE": weekday_of(d)}
     )
 
@@ -126,10 +127,11 @@ def sales_enriched(
     promo = promotion_lookup(promos).select(*DAY_KEYS, *PROMO_PART[:-1])
     campaign = campaign_lookup(campaigns).select(*DAY_KEYS, *CAMPAIGN_PART[:-1])
     shipment = shipment_lookup(shipments).select(*DAY_KEYS, *SHIPMENT_PART)
+    promo, campaign = broadcast_all_if_small(promo, campaign)
     enriched = (
         _sale_part(tx)
-        .join(broadcast_if_small(promo), DAY_KEYS, "left")
-        .join(broadcast_if_small(campaign), DAY_KEYS, "left")
+        .join(promo, DAY_KEYS, "left")
+        .join(campaign, DAY_KEYS, "left")
         .join(shipment, DAY_KEYS, "left")
     )
     return _flags(enriched)
@@ -180,11 +182,12 @@ def sales_one_row(
         ["SHIPMENT_ID", "SHIPPING_METHOD", "SHIPPING_STATUS", "SHIPPING_COST", "CARRIER",
          "DESTINATION_REGION", "ESTIMATED_LEAD_DAYS"],
     )
+    promo, campaign, shipment = broadcast_all_if_small(promo, campaign, shipment)
     enriched = (
         _sale_part(tx)
-        .join(broadcast_if_small(promo), DAY_KEYS, "left")
-        .join(broadcast_if_small(campaign), DAY_KEYS, "left")
-        .join(broadcast_if_small(shipment), DAY_KEYS, "left")
+        .join(promo, DAY_KEYS, "left")
+        .join(campaign, DAY_KEYS, "left")
+        .join(shipment, DAY_KEYS, "left")
     )
     return _flags(enriched)
 
