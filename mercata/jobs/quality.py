@@ -9,7 +9,7 @@ from mercata.jobs import common as c
 from mercata.jobs.reports import promotion_kpis, sales_fact
 from mercata.operators import duplicates as dup
 from mercata.operators.relational import count_rows, union_all
-from mercata.plans import ledger, quality
+from mercata.plans import ledger, quality, segments
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +98,8 @@ def sales_top_entities_approx(spark: SparkSession, root: str) -> DataFrame:
 def revenue_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     return ledger.revenue_anomaly_alerts(c.transactions(spark, root))
 
+
+
+def customer_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped into segments learned from their attributes."""
+    return segments.customer_clustering(c.customers(spark, root), c.service(spark, root))
