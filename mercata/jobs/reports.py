@@ -111,6 +111,22 @@ def campaign_by_channel_entity(spark: SparkSession, root: str) -> DataFrame:
     return cp.campaign_by_channel_entity(c.transactions(spark, root), c.campaigns(spark, root))
 
 
+def campaign_by_region_entity(spark: SparkSession, root: str) -> DataFrame:
+    return cp.campaign_by_region_entity(c.transactions(spark, root), c.campaigns(spark, root))
+
+
+def campaign_by_audience_entity(spark: SparkSession, root: str) -> DataFrame:
+    return cp.campaign_by_audience_entity(c.transactions(spark, root), c.campaigns(spark, root))
+
+
+def campaign_by_category_entity(spark: SparkSession, root: str) -> DataFrame:
+    return cp.campaign_by_category_entity(c.transactions(spark, root), c.campaigns(spark, root))
+
+
+def campaign_vs_none_entity(spark: SparkSession, root: str) -> DataFrame:
+    return cp.campaign_vs_none_entity(c.transactions(spark, root), c.campaigns(spark, root))
+
+
 def campaign_monthly_roi_entity(spark: SparkSession, root: str) -> DataFrame:
     return cp.campaign_monthly_roi_entity(c.transactions(spark, root), c.campaigns(spark, root))
 
@@ -265,6 +281,31 @@ def roi_monthly(spark: SparkSession, root: str) -> DataFrame:
     return db.roi_monthly(campaign_fact(spark, root))
 
 
+def campaign_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct campaign rows and the sale days they cover (see :mod:`mercata.plans.dashboards`)."""
+    return db.campaign_matches(c.transactions(spark, root), c.campaigns(spark, root))
+
+
+def roi_summary_entity(spark: SparkSession, root: str) -> DataFrame:
+    return db.roi_summary_entity(campaign_matches(spark, root))
+
+
+def roi_by_type_entity(spark: SparkSession, root: str) -> DataFrame:
+    return db.roi_by_type_entity(campaign_matches(spark, root))
+
+
+def roi_by_audience_entity(spark: SparkSession, root: str) -> DataFrame:
+    return db.roi_by_audience_entity(campaign_matches(spark, root))
+
+
+def roi_top_campaigns_entity(spark: SparkSession, root: str) -> DataFrame:
+    return db.roi_top_campaigns_entity(campaign_matches(spark, root))
+
+
+def roi_monthly_entity(spark: SparkSession, root: str) -> DataFrame:
+    return db.roi_monthly_entity(campaign_matches(spark, root))
+
+
 # ------------------------------------------------- promotion dashboard
 
 

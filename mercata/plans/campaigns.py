@@ -203,38 +203,89 @@ def campaign_monthly_roi(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
     return ordered(out, [], ["ANNEE", "MOIS"])
 
 
-def campaign_by_channel_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per campaign type, spend and revenue with each campaign and each sale counted once.
+def _dimension_entity(tx: DataFrame, campaigns: DataFrame, key: str) -> DataFrame:
+    """Campaign measures per ``key`` with each campaign row and each sale counted once.
 
-    Campaign measures are over the type's clean campaign rows; sales are
-    those matching at least one campaign of the type, each once.
+    Campaign measures are over the clean campaign rows of the group; sales
+    are those matching at least one campaign of the group, each once.
     """
-    rows = campaigns.groupBy("CAMPAIGN_TYPE").agg(
+    rows = campaigns.groupBy(key).agg(
         F.count_distinct("CAMPAIGN_ID").alias("NB_CAMPAGNES"),
         F.sum(exact("BUDGET")).alias("_budget"),
+        F.sum(exact("REACH")).alias("_reach_sum"),
         F.avg(exact("CONVERSION_RATE") * 100).alias("_rate"),
         F.avg(exact("REACH")).alias("_reach"),
     )
-    covered = campaign_days(campaigns).select("CAMPAIGN_TYPE", *DAY_KEYS).distinct()
+    covered = campaign_days(campaigns).select(F.col(key).alias("_key"), *DAY_KEYS).distinct()
     daily = sales_by_day(tx, matchable=True)
-    sales = covered.join(daily, DAY_KEYS).groupBy(F.col("CAMPAIGN_TYPE").alias("_type")).agg(
+    sales = covered.join(daily, DAY_KEYS).groupBy("_key").agg(
         F.sum("N").cast("long").alias("_n"),
         F.sum("AMOUNT_SUM").alias("_revenue"),
     )
-    joined = rows.join(sales, F.col("CAMPAIGN_TYPE").eqNullSafe(F.col("_type")), "left")
-    out = joined.select(
-        "CAMPAIGN_TYPE",
+    joined = rows.join(sales, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(
+        key,
         "NB_CAMPAGNES",
         r2("_budget").alias("TOTAL_BUDGET"),
+        r0("_reach_sum").alias("TOTAL_REACH"),
         r2("_rate").alias("AVG_CONVERSION_PCT"),
         r0("_reach").alias("AVG_REACH"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("NB_TRANSACTIONS"),
         r2("_revenue").alias("TOTAL_CA"),
         r2(safe_ratio("_revenue", "_budget")).alias("RATIO_CA_BUDGET"),
     )
+
+
+def campaign_by_channel_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign type, spend and revenue with each campaign and each sale counted once."""
+    out = _dimension_entity(tx, campaigns, "CAMPAIGN_TYPE").select(
+        "CAMPAIGN_TYPE", "NB_CAMPAGNES", "TOTAL_BUDGET", "AVG_CONVERSION_PCT", "AVG_REACH",
+        "NB_TRANSACTIONS", "TOTAL_CA", "RATIO_CA_BUDGET",
+    )
     return ordered(out, [F.col("RATIO_CA_BUDGET").desc_nulls_last()], ["CAMPAIGN_TYPE"])
 
 
+def campaign_by_region_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per region, spend, reach and revenue with each campaign and each sale counted once."""
+    out = _dimension_entity(tx, campaigns, "REGION").select(
+        "REGION", "NB_CAMPAGNES", "TOTAL_BUDGET", "TOTAL_REACH", "AVG_CONVERSION_PCT",
+        "NB_TRANSACTIONS", "TOTAL_CA", "RATIO_CA_BUDGET",
+    )
+    return ordered(out, [F.col("TOTAL_BUDGET").desc_nulls_last()], ["REGION"])
+
+
+def campaign_by_audience_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per audience, conversion, reach and revenue with each campaign and each sale counted once."""
+    out = _dimension_entity(tx, campaigns, "TARGET_AUDIENCE").select(
+        "TARGET_AUDIENCE", "NB_CAMPAGNES", "AVG_CONVERSION_PCT", "AVG_REACH",
+        "NB_TRANSACTIONS", "TOTAL_CA", "RATIO_CA_BUDGET",
+    )
+    return ordered(out, [F.col("TOTAL_CA").desc_nulls_last()], ["TARGET_AUDIENCE"])
+
+
+def campaign_by_category_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign category, spend and revenue with each campaign and each sale counted once."""
+    out = _dimension_entity(tx, campaigns, "PRODUCT_CATEGORY").select(
+        "PRODUCT_CATEGORY", "NB_CAMPAGNES", "TOTAL_BUDGET", "AVG_CONVERSION_PCT",
+        "NB_TRANSACTIONS", "TOTAL_CA", "RATIO_CA_BUDGET",
+    )
+    return ordered(out, [F.col("TOTAL_CA").desc_nulls_last()], ["PRODUCT_CATEGORY"])
+
+
+def campaign_vs_none_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Sales during at least one matching campaign against the others, each sale once."""
+    covered = campaign_days(campaigns).select(*DAY_KEYS).distinct().withColumn("_covered", F.lit(True))
+    daily = sales_by_day(tx).join(covered, DAY_KEYS, "left")
+    label = F.when(F.col("_covered"), "AVEC CAMPAGNE").otherwise("SANS CAMPAGNE")
+    n = F.sum("N")
+    out = daily.groupBy(label.alias("PERIODE")).agg(
+        n.cast("long").alias("NB_TRANSACTIONS"),
+        r2(F.sum("AMOUNT_SUM")).alias("TOTAL_VENTES"),
+        r2(safe_ratio(F.sum("AMOUNT_SUM"), n.cast(COUNT))).alias("PANIER_MOYEN"),
+    )
+    return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["PERIODE"])
+
+
 def campaign_monthly_roi_entity(tx: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Monthly ROI with each sale and each matched campaign row counted once per month."""
     daily = sales_by_day(tx)

@@ -44,6 +44,7 @@ from mercata.operators.relational import (
     top_k,
 )
 from mercata.plans.attribution import (
+    CAMPAIGN_COLUMNS,
     DAY_KEYS,
     campaign_days,
     promotion_days,
@@ -368,3 +369,120 @@ def promo_kpi_by_discount_band(kpis: DataFrame, categories=None, regions=None) -
         _mean("PANIER_MOYEN").alias("AVG_PANIER"),
     )
     return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["TRANCHE_REMISE"])
+
+
+# ------------------------------------------- ROI panels, each sale once
+
+
+def campaign_matches(tx: DataFrame, campaigns: DataFrame, types=None, audiences=None) -> DataFrame:
+    """Each distinct campaign row (with ``COPIES``) and each sale day it covers, with that day's sales.
+
+    The campaign-type and audience filters apply to the campaigns.
+    """
+    filtered = filter_in(campaigns, {"CAMPAIGN_TYPE": types, "TARGET_AUDIENCE": audiences})
+    d = F.col("TRANSACTION_DATE")
+    return (
+        campaign_days(filtered)
+        .join(sales_by_day(tx, matchable=True), DAY_KEYS)
+        .withColumns({"ANNEE": year_of(d), "MOIS": month_of(d)})
+    )
+
+
+def _entity_measures(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``: each matched sale once and each matched campaign row once.
+
+    Sales are distinct sale days of the group (a day's sales counted once
+    however many of the group's campaigns cover it); campaign rows are
+    distinct rows with their copies.  Without keys the result is one row.
+    """
+    keys = list(keys)
+    sale_cols = list(dict.fromkeys(keys + DAY_KEYS + ["N", "AMOUNT_SUM"]))
+    row_cols = list(dict.fromkeys(keys + CAMPAIGN_COLUMNS + [COPIES]))
+    rate = exact("CONVERSION_RATE") * 100
+    sale_aggs = [F.sum("N").cast("long").alias("_n"), F.sum("AMOUNT_SUM").alias("_revenue")]
+    row_aggs = [
+        F.count_distinct("CAMPAIGN_ID").alias("NB_CAMPAGNES"),
+        F.sum(times(exact("BUDGET"), COPIES)).alias("_budget"),
+        F.sum(times(rate, COPIES)).alias("_rate_sum"),
+        F.sum(F.when(F.col("CONVERSION_RATE").isNotNull(), F.col(COPIES))).alias("_rate_n"),
+    ]
+    sales = matches.select(*sale_cols).distinct()
+    rows = matches.select(*row_cols).distinct()
+    if not keys:
+        joined = sales.agg(*sale_aggs).withColumn("_all", F.lit(0)).join(
+            rows.agg(*row_aggs).withColumn("_all", F.lit(0)), "_all"
+        )
+    else:
+        renamed = sales.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(*sale_aggs)
+        cond = None
+        for k in keys:
+            eq = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+            cond = eq if cond is None else cond & eq
+        joined = rows.groupBy(*keys).agg(*row_aggs).join(renamed, cond, "left")
+    return joined.withColumn(
+        "_conversion", r2(safe_ratio("_rate_sum", F.col("_rate_n").cast(COUNT)))
+    )
+
+
+def roi_summary_entity(matches: DataFrame) -> DataFrame:
+    """Headline campaign figures counting each sale and each campaign row once."""
+    m = _entity_measures(matches, [])
+    return m.select(
+        F.coalesce(F.col("NB_CAMPAGNES"), F.lit(0)).alias("NB_CAMPAGNES"),
+        r2("_budget").alias("TOTAL_BUDGET"),
+        r2("_revenue").alias("TOTAL_VENTES"),
+        F.col("_conversion").alias("AVG_CONVERSION"),
+        roi_pct("_revenue", "_budget").alias("ROI_GLOBAL"),
+    )
+
+
+def roi_by_type_entity(matches: DataFrame) -> DataFrame:
+    """Spend, revenue, conversion and ROI per campaign type, each sale and campaign once."""
+    m = _entity_measures(matches, ["CAMPAIGN_TYPE"])
+    out = m.select(
+        "CAMPAIGN_TYPE", "NB_CAMPAGNES",
+        r2("_budget").alias("TOTAL_BUDGET"),
+        r2("_revenue").alias("TOTAL_VENTES"),
+        F.col("_conversion").alias("AVG_CONVERSION"),
+        roi_pct("_revenue", "_budget").alias("ROI_PCT"),
+    )
+    return ordered(out, [F.col("ROI_PCT").desc_nulls_last()], ["CAMPAIGN_TYPE"])
+
+
+def roi_by_audience_entity(matches: DataFrame) -> DataFrame:
+    """Revenue, conversion and ROI per audience, each sale and campaign once."""
+    m = _entity_measures(matches, ["TARGET_AUDIENCE"])
+    out = m.select(
+        "TARGET_AUDIENCE", "NB_CAMPAGNES",
+        r2("_revenue").alias("TOTAL_VENTES"),
+        F.col("_conversion").alias("AVG_CONVERSION"),
+        roi_pct("_revenue", "_budget").alias("ROI_PCT"),
+    )
+    return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["TARGET_AUDIENCE"])
+
+
+def roi_top_campaigns_entity(matches: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` campaigns with the best ROI, each of their sales counted once."""
+    keys = ["CAMPAIGN_ID", "CAMPAIGN_NAME", "CAMPAIGN_TYPE", "TARGET_AUDIENCE", "REGION", "BUDGET"]
+    m = _entity_measures(matches, keys)
+    out = m.select(
+        "CAMPAIGN_ID", "CAMPAIGN_NAME", "CAMPAIGN_TYPE", "TARGET_AUDIENCE", "REGION",
+        r2(exact("BUDGET")).alias("BUDGET"),
+        r2("_revenue").alias("TOTAL_VENTES"),
+        F.col("_conversion").alias("CONVERSION_PCT"),
+        roi_pct("_revenue", exact("BUDGET")).alias("ROI_PCT"),
+    )
+    return top_k(out, "ROI_PCT", k, [c for c in out.columns if c != "ROI_PCT"])
+
+
+def roi_monthly_entity(matches: DataFrame) -> DataFrame:
+    """Monthly campaign revenue, spend and ROI, each sale and campaign row once per month."""
+    m = _entity_measures(matches, ["ANNEE", "MOIS"])
+    out = m.select(
+        "ANNEE", "MOIS",
+        r2("_revenue").alias("TOTAL_VENTES"),
+        r2("_budget").alias("TOTAL_BUDGET"),
+        roi_pct("_revenue", "_budget").alias("ROI_PCT"),
+        period_label("ANNEE", "MOIS").alias("PERIODE"),
+    )
+    return ordered(out, [], ["ANNEE", "MOIS"])
