@@ -33,19 +33,22 @@ def promotion_pairs(tx: DataFrame, promos: DataFrame, how: str = "inner") -> Dat
     return day_pairs(daily, promotion_days(promos), how)
 
 
-def _pair_measures(with_discount: bool = True) -> list:
+def _pair_measures(*names: str) -> list:
+    """Pair-weighted measures by name: NB_TRANSACTIONS, TOTAL_VENTES, PANIER_MOYEN, AVG_DISCOUNT_PCT."""
     n = F.sum("PAIRS")
     amount = F.sum(times("AMOUNT_SUM", "PAIR_COPIES"))
-    out = [
-        n.cast("long").alias("NB_TRANSACTIONS"),
-        r2(amount).alias("TOTAL_VENTES"),
-        r2(safe_ratio(amount, n.cast(COUNT))).alias("PANIER_MOYEN"),
-    ]
-    if with_discount:
-        disc = F.sum(times(exact("DISCOUNT_PERCENTAGE") * 100, "PAIRS"))
-        weight = F.sum(F.when(F.col("DISCOUNT_PERCENTAGE").isNotNull(), F.col("PAIRS")))
-        out.append(r2(safe_ratio(disc, weight.cast(COUNT))).alias("AVG_DISCOUNT_PCT"))
-    return out
+    disc = F.sum(times(exact("DISCOUNT_PERCENTAGE") * 100, "PAIRS"))
+    weight = F.sum(F.when(F.col("DISCOUNT_PERCENTAGE").isNotNull(), F.col("PAIRS")))
+    measures = {
+        "NB_TRANSACTIONS": n.cast("long"),
+        "TOTAL_VENTES": r2(amount),
+        "PANIER_MOYEN": r2(safe_ratio(amount, n.cast(COUNT))),
+        "AVG_DISCOUNT_PCT": r2(safe_ratio(disc, weight.cast(COUNT))),
+    }
+    return [measures[name].alias(name) for name in names]
+
+
+BASKET = ("NB_TRANSACTIONS", "TOTAL_VENTES", "PANIER_MOYEN")
 
 
 def promo_vs_none(tx: DataFrame, promos: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def promo_vs_none(tx: DataFrame, promos: DataFrame) -> DataFrame:
     """
     pairs = promotion_pairs(tx, promos, "left")
     label = F.when(F.col("MATCHED"), "AVEC PROMOTION").otherwise("SANS PROMOTION")
-    out = pairs.groupBy(label.alias("PERIODE")).agg(*_pair_measures(with_discount=False))
+    out = pairs.groupBy(label.alias("PERIODE")).agg(*_pair_measures(*BASKET))
     return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["PERIODE"])
 
 
@@ -74,7 +77,8 @@ def promo_vs_none_entity(tx: DataFrame, promos: DataFrame) -> DataFrame:
 
 def promo_by_category(tx: DataFrame, promos: DataFrame) -> DataFrame:
     """Promoted sales per promotion product category."""
-    out = promotion_pairs(tx, promos).groupBy("PRODUCT_CATEGORY").agg(*_pair_measures())
+    pairs = promotion_pairs(tx, promos)
+    out = pairs.groupBy("PRODUCT_CATEGORY").agg(*_pair_measures(*BASKET, "AVG_DISCOUNT_PCT"))
     return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["PRODUCT_CATEGORY"])
 
 
@@ -82,14 +86,15 @@ def promo_by_discount_band(tx: DataFrame, promos: DataFrame) -> DataFrame:
     """Promoted sales per discount band of the promotion's fraction."""
     pairs = promotion_pairs(tx, promos)
     out = pairs.groupBy(discount_band_fraction("DISCOUNT_PERCENTAGE").alias("TRANCHE_REMISE")).agg(
-        *_pair_measures(with_discount=False)
+        *_pair_measures(*BASKET)
     )
     return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["TRANCHE_REMISE"])
 
 
 def promo_by_region_type(tx: DataFrame, promos: DataFrame) -> DataFrame:
     """Promoted sales per region and promotion type."""
-    out = promotion_pairs(tx, promos).groupBy("REGION", "PROMOTION_TYPE").agg(*_pair_measures())
+    pairs = promotion_pairs(tx, promos)
+    out = pairs.groupBy("REGION", "PROMOTION_TYPE").agg(*_pair_measures(*BASKET, "AVG_DISCOUNT_PCT"))
     return ordered(out, [F.col("TOTAL_VENTES").desc_nulls_last()], ["REGION", "PROMOTION_TYPE"])
 
 
@@ -117,10 +122,9 @@ def promo_top_revenue(tx: DataFrame, promos: DataFrame, k: int = 10) -> DataFram
 def promo_monthly(tx: DataFrame, promos: DataFrame) -> DataFrame:
     """Monthly promoted sales and mean discount; months without pairs are absent."""
     pairs = promotion_pairs(tx, promos)
-    measures = _pair_measures()
     out = pairs.groupBy(
         year_of("TRANSACTION_DATE").alias("ANNEE"), month_of("TRANSACTION_DATE").alias("MOIS")
-    ).agg(measures[0], measures[1], measures[3])
+    ).agg(*_pair_measures("NB_TRANSACTIONS", "TOTAL_VENTES", "AVG_DISCOUNT_PCT"))
     return ordered(out, [], ["ANNEE", "MOIS"])
 
 

@@ -30,7 +30,11 @@ MART_TABLES = ("VENTES_ENRICHIES", "PROMOTIONS_ACTIVES", "CLIENTS_ENRICHIS")
 def missing_sources(spark: SparkSession, landing: str) -> list[str]:
     """Landed files expected but absent under ``landing``."""
     paths = [r.PATH for r in list_files(spark, landing).select("PATH").collect()]
-    return [s.file_name for s in SOURCES.values() if not any(f"/{s.file_name}/" in p or p.endswith(f"/{s.file_name}") for p in paths)]
+
+    def landed(name: str) -> bool:
+        return any(f"/{name}/" in p or p.endswith(f"/{name}") for p in paths)
+
+    return [s.file_name for s in SOURCES.values() if not landed(s.file_name)]
 
 
 def load_raw_sources(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
