@@ -14,9 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a broadcast side may hold.  Period calendars and per-day lookups stay
-# far below this; anything larger is shuffled instead.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Rows a broadcast side may hold.  The sides broadcast here are period
+# calendars and per-(region, day) lookups of under a dozen short columns,
+# roughly 100 bytes a row, so the cap keeps a broadcast near 100 MB.  They
+# stay far below it (regions x days); anything larger is shuffled instead.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_all_if_small(
