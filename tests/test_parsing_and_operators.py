@@ -170,3 +170,26 @@ def test_keep_first_orders_nulls_last(spark):
     out = {r.id: r for r in duplicates.keep_first(df, ["id"], [("d", "desc"), ("amount", "desc")]).collect()}
     assert (out["T1"].amount, out["T1"].other) == (3.0, "y")
     assert out["T2"].other == "a"
+
+
+def test_broadcast_only_below_the_row_cap(spark):
+    from mercata.operators.broadcast import broadcast_all_if_small
+
+    small = spark.range(5)
+    large = spark.range(50)
+    got_small, got_large = broadcast_all_if_small(small, large, max_rows=10)
+    assert got_large is large
+    assert got_small is not small
+
+
+def test_ensure_parallelism_spreads_single_split_inputs(spark, root):
+    from mercata.operators.partitioning import ensure_parallelism
+    from mercata.sources.raw import read_raw
+
+    one_split = read_raw(spark, root, "promotions")
+    assert one_split.rdd.getNumPartitions() == 1
+    spread = ensure_parallelism(one_split, min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert spread.count() == one_split.count()
+    wide = spark.range(0, 100, 1, 6)
+    assert ensure_parallelism(wide, min_partitions=4) is wide
