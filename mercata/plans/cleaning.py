@@ -26,6 +26,7 @@ from mercata.functions.parsing import (
     split_field,
     split_timestamp,
 )
+from mercata.operators.rules import all_of, key_present, ordered_period, positive
 
 T = normalize_text
 N = parse_number
@@ -33,13 +34,9 @@ SN = parse_spaced_number
 D = parse_date
 
 
-def _keep(cond: Column) -> Column:
-    """A row rule; NULL (unknown) counts as failed."""
-    return F.coalesce(cond, F.lit(False))
-
-
 def transactions_rule(raw: DataFrame) -> Column:
-    return F.col("transaction_id").isNotNull() & _keep(SN("amount") > 0)
+    """Ledger rows kept: an ID and a positive amount."""
+    return all_of(key_present("transaction_id"), positive(SN("amount")))
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -68,9 +65,10 @@ def quarantine_transactions(raw: DataFrame) -> DataFrame:
 
 def clean_promotions(raw: DataFrame) -> DataFrame:
     """Promotions with an ID, a positive discount fraction and an ordered period."""
-    rule = F.col("promotion_id").isNotNull() & _keep(
-        (N("discount_percentage") > 0)
-        & (D("start_date") <= D("end_date"))
+    rule = all_of(
+        key_present("promotion_id"),
+        positive(N("discount_percentage")),
+        ordered_period(D("start_date"), D("end_date")),
     )
     return raw.where(rule).select(
         F.col("promotion_id").alias("PROMOTION_ID"),
@@ -85,9 +83,10 @@ def clean_promotions(raw: DataFrame) -> DataFrame:
 
 def clean_campaigns(raw: DataFrame) -> DataFrame:
     """Campaigns with an ID, a positive budget and an ordered period."""
-    rule = F.col("campaign_id").isNotNull() & _keep(
-        (SN("budget") > 0)
-        & (D("start_date") <= D("end_date"))
+    rule = all_of(
+        key_present("campaign_id"),
+        positive(SN("budget")),
+        ordered_period(D("start_date"), D("end_date")),
     )
     return raw.where(rule).select(
         F.col("campaign_id").alias("CAMPAIGN_ID"),
@@ -133,7 +132,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Customers with an ID and a positive income; gender values are not mapped."""
-    rule = F.col("customer_id").isNotNull() & _keep(SN("annual_income") > 0)
+    rule = all_of(key_present("customer_id"), positive(SN("annual_income")))
     return raw.where(rule).select(
         F.col("customer_id").alias("CUSTOMER_ID"),
         T("name").alias("NAME"),
@@ -153,9 +152,10 @@ def clean_service(raw: DataFrame) -> DataFrame:
     Satisfaction has no upper bound.  REGION is an extra column of the
     export that is not always filled.
     """
-    rule = F.col("interaction_id").isNotNull() & _keep(
-        (N("duration_minutes") > 0)
-        & (N("customer_satisfaction") > 0)
+    rule = all_of(
+        key_present("interaction_id"),
+        positive(N("duration_minutes")),
+        positive(N("customer_satisfaction")),
     )
     return raw.where(rule).select(
         F.col("interaction_id").alias("INTERACTION_ID"),
@@ -176,9 +176,10 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
 
     The cost is only trimmed, so inner spaces (``1 200``) make it unparsable.
     """
-    rule = F.col("shipment_id").isNotNull() & _keep(
-        (N("shipping_cost") > 0)
-        & (D("ship_date") <= D("estimated_delivery"))
+    rule = all_of(
+        key_present("shipment_id"),
+        positive(N("shipping_cost")),
+        ordered_period(D("ship_date"), D("estimated_delivery")),
     )
     return raw.where(rule).select(
         F.col("shipment_id").alias("SHIPMENT_ID"),
@@ -196,9 +197,10 @@ def clean_shipments(raw: DataFrame) -> DataFrame:
 
 def clean_suppliers(raw: DataFrame) -> DataFrame:
     """Suppliers with an ID, a positive lead time and a positive reliability."""
-    rule = F.col("supplier_id").isNotNull() & _keep(
-        (N("lead_time") > 0)
-        & (N("reliability_score") > 0)
+    rule = all_of(
+        key_present("supplier_id"),
+        positive(N("lead_time")),
+        positive(N("reliability_score")),
     )
     return raw.where(rule).select(
         F.col("supplier_id").alias("SUPPLIER_ID"),
@@ -215,7 +217,7 @@ def clean_suppliers(raw: DataFrame) -> DataFrame:
 
 def clean_employees(raw: DataFrame) -> DataFrame:
     """Employees with an ID and a positive salary; e-mails trimmed and lower-cased."""
-    rule = F.col("employee_id").isNotNull() & _keep(SN("salary") > 0)
+    rule = all_of(key_present("employee_id"), positive(SN("salary")))
     return raw.where(rule).select(
         F.col("employee_id").alias("EMPLOYEE_ID"),
         T("name").alias("NAME"),
@@ -250,7 +252,7 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     )
     reorder = F.coalesce(F.col("CURRENT_STOCK") <= F.col("REORDER_POINT"), F.lit(False))
     return flat.where(
-        F.col("PRODUCT_ID").isNotNull() & _keep(F.col("CURRENT_STOCK") >= 0)
+        all_of(key_present("PRODUCT_ID"), positive("CURRENT_STOCK", allow_zero=True))
     ).withColumn("REORDER_NEEDED", reorder)
 
 
@@ -273,8 +275,7 @@ def clean_stores(raw: DataFrame) -> DataFrame:
         json_number(v, "employee_count").alias("EMPLOYEE_COUNT"),
     )
     return flat.where(
-        F.col("STORE_ID").isNotNull()
-        & _keep((F.col("SQUARE_FOOTAGE") > 0) & (F.col("EMPLOYEE_COUNT") > 0))
+        all_of(key_present("STORE_ID"), positive("SQUARE_FOOTAGE"), positive("EMPLOYEE_COUNT"))
     )
 
 
