@@ -14,15 +14,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a deployment should use for these jobs.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables, landed files and stream progress."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
