@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables, landed files and stream progress."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
