@@ -11,8 +11,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from mercata.functions.numeric import exact, pct
+from mercata.functions.numeric import pct
 from mercata.functions.parsing import (
     json_number,
     parse_number,
@@ -21,6 +22,10 @@ from mercata.functions.parsing import (
 )
 from mercata.operators.relational import count_rows, union_all
 
+# Exact type for unrounded means: the mean keeps 22 decimals, so converting
+# it to DOUBLE gives the nearest double to the true mean.
+FINE = DecimalType(38, 18)
+
 # Raw columns whose missing values are profiled, per raw table.
 NULL_PROFILE_COLUMNS: dict[str, list[str]] = {
     "financial_transactions": ["transaction_id", "transaction_date", "amount"],
@@ -111,7 +116,7 @@ def numeric_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
                 F.struct(
                     F.min(v).alias("MIN_VALUE"),
                     F.max(v).alias("MAX_VALUE"),
-                    F.avg(exact(v)).cast("double").alias("AVG_VALUE"),
+                    F.avg(v.try_cast(FINE)).cast("double").alias("AVG_VALUE"),
                     F.count_if(v < 0).alias("NB_NEGATIFS"),
                     F.count_if(v.isNull()).alias("NB_NULLS"),
                 ).alias(c)
