@@ -16,12 +16,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal with an optional fraction and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 # A zero-padded calendar date.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A zero-padded date with an optional 24-hour time, separated by a space or T.
-TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+
+# Each rule is one SQL expression over a named column (written ``@``), so a
+# parsed column costs a single call to build however many steps it has.
+TEXT = "upper(trim(@))"
+EMAIL = "lower(trim(@))"
+NUMBER = f"CASE WHEN trim(@) RLIKE '{NUMBER_PATTERN}' THEN try_cast(trim(@) AS DOUBLE) END"
+SPACED_NUMBER = (
+    f"CASE WHEN replace(@, ' ', '') RLIKE '{NUMBER_PATTERN}' "
+    "THEN try_cast(replace(@, ' ', '') AS DOUBLE) END"
+)
+DATE = f"CASE WHEN @ RLIKE '{DATE_PATTERN}' THEN try_to_date(@, 'yyyy-MM-dd') END"
+STAMP_DATE = f"CASE WHEN @ RLIKE '{TIMESTAMP_PATTERN}' THEN try_to_date(substring(@, 1, 10), 'yyyy-MM-dd') END"
+STAMP_TIME = (
+    f"CASE WHEN ({STAMP_DATE}) IS NOT NULL "
+    "THEN CASE WHEN length(@) = 10 THEN '00:00:00' ELSE substring(@, 12, 8) END END"
 )
 
 
@@ -29,34 +43,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_text(c: Column | str) -> Column:
+def _rule(template: str, column: str) -> Column:
+    """The rule ``template`` applied to the column named ``column``."""
+    return F.expr(template.replace("@", f"`{column}`"))
+
+
+def normalize_text(column: str) -> Column:
     """Strip leading and trailing spaces (tabs stay) and upper-case.
 
     Upper-casing follows the full Unicode mapping, so ``ß`` becomes ``SS``.
     """
-    return F.upper(F.trim(_col(c)))
+    return _rule(TEXT, column)
 
 
-def normalize_email(c: Column | str) -> Column:
+def normalize_email(column: str) -> Column:
     """Strip leading and trailing spaces and lower-case."""
-    return F.lower(F.trim(_col(c)))
+    return _rule(EMAIL, column)
 
 
-def parse_number(c: Column | str) -> Column:
+def parse_number(column: str) -> Column:
     """Text to DOUBLE after stripping outer spaces; NULL unless it is a number."""
-    s = F.trim(_col(c))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return _rule(NUMBER, column)
 
 
-def parse_spaced_number(c: Column | str) -> Column:
+def parse_spaced_number(column: str) -> Column:
     """Like :func:`parse_number` after deleting every space (``12 500`` is 12500)."""
-    return parse_number(F.replace(_col(c), F.lit(" "), F.lit("")))
+    return _rule(SPACED_NUMBER, column)
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(column: str) -> Column:
     """A valid zero-padded ``YYYY-MM-DD`` date, else NULL (``2023-02-30`` is NULL)."""
-    s = _col(c)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    return _rule(DATE, column)
 
 
 def split_field(c: Column | str, sep: str, n: int) -> Column:
@@ -64,20 +81,13 @@ def split_field(c: Column | str, sep: str, n: int) -> Column:
     return F.split_part(_col(c), F.lit(sep), F.lit(n))
 
 
-def split_timestamp(c: Column | str) -> tuple[Column, Column]:
+def split_timestamp(column: str) -> tuple[Column, Column]:
     """Date and ``HH:MM:SS`` time of a ``YYYY-MM-DD[( |T)HH:MM:SS]`` field.
 
     A bare date gives ``00:00:00``.  Anything else, or an impossible date,
     gives NULL for both.  No time zone is involved.
     """
-    s = _col(c)
-    ok = s.rlike(TIMESTAMP_PATTERN)
-    day = F.when(ok, F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
-    time = F.when(
-        day.isNotNull(),
-        F.when(F.length(s) == 10, F.lit("00:00:00")).otherwise(F.substring(s, 12, 8)),
-    )
-    return day, time
+    return _rule(STAMP_DATE, column), _rule(STAMP_TIME, column)
 
 
 def json_text(v: Column | str, key: str) -> Column:

@@ -110,23 +110,25 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     missing fields.
     """
     line = F.col("raw_line")
-    f = {k: split_field(line, "\t", k) for k in range(1, 14)}
-    review_date, review_time = split_timestamp(f[8])
-    return raw.where(line.isNotNull()).select(
-        f[1].alias("REVIEW_ID"),
-        f[2].alias("PRODUCT_ID"),
-        f[3].alias("REVIEWER_ID"),
-        f[4].alias("REVIEWER_NAME"),
-        N(f[5]).alias("RATING_1"),
-        N(f[6]).alias("RATING_2"),
-        N(f[7]).alias("RATING_3"),
+    fields = raw.where(line.isNotNull()).select(
+        *[split_field(line, "\t", k).alias(f"f{k}") for k in range(1, 14)]
+    )
+    review_date, review_time = split_timestamp("f8")
+    return fields.select(
+        F.col("f1").alias("REVIEW_ID"),
+        F.col("f2").alias("PRODUCT_ID"),
+        F.col("f3").alias("REVIEWER_ID"),
+        F.col("f4").alias("REVIEWER_NAME"),
+        N("f5").alias("RATING_1"),
+        N("f6").alias("RATING_2"),
+        N("f7").alias("RATING_3"),
         review_date.alias("REVIEW_DATE"),
         review_time.alias("REVIEW_TIME"),
-        f[9].alias("REVIEW_TITLE"),
-        f[10].alias("REVIEW_TEXT"),
-        T(f[11]).alias("PRODUCT_SUBCATEGORY"),
-        T(f[12]).alias("PRODUCT_CATEGORY"),
-        f[13].alias("PRODUCT_DESCRIPTION"),
+        F.col("f9").alias("REVIEW_TITLE"),
+        F.col("f10").alias("REVIEW_TEXT"),
+        T("f11").alias("PRODUCT_SUBCATEGORY"),
+        T("f12").alias("PRODUCT_CATEGORY"),
+        F.col("f13").alias("PRODUCT_DESCRIPTION"),
     )
 
 
@@ -232,23 +234,36 @@ def clean_employees(raw: DataFrame) -> DataFrame:
     )
 
 
+def _json_fields(raw: DataFrame, texts: list[str], numbers: list[str]) -> DataFrame:
+    """Top-level JSON values of ``raw_data``: the ``texts`` as text, the ``numbers`` as DOUBLE."""
+    v = F.parse_json(F.col("raw_data"))
+    return raw.select(
+        *[json_text(v, k).alias(k) for k in texts],
+        *[json_number(v, k).alias(k) for k in numbers],
+    )
+
+
 def clean_inventory(raw: DataFrame) -> DataFrame:
     """Inventory JSON objects flattened into typed stock rows with a reorder flag.
 
     Keys are case-sensitive and their order is irrelevant.  A non-numeric
     stock, reorder point or lead time fails the job.  Stock may be zero.
     """
-    v = F.parse_json(F.col("raw_data"))
-    flat = raw.select(
-        json_text(v, "product_id").alias("PRODUCT_ID"),
-        T(json_text(v, "product_category")).alias("PRODUCT_CATEGORY"),
-        T(json_text(v, "region")).alias("REGION"),
-        T(json_text(v, "country")).alias("COUNTRY"),
-        T(json_text(v, "warehouse")).alias("WAREHOUSE"),
-        json_number(v, "current_stock").alias("CURRENT_STOCK"),
-        json_number(v, "reorder_point").alias("REORDER_POINT"),
-        json_number(v, "lead_time").alias("LEAD_TIME"),
-        D(json_text(v, "last_restock_date")).alias("LAST_RESTOCK_DATE"),
+    fields = _json_fields(
+        raw,
+        ["product_id", "product_category", "region", "country", "warehouse", "last_restock_date"],
+        ["current_stock", "reorder_point", "lead_time"],
+    )
+    flat = fields.select(
+        F.col("product_id").alias("PRODUCT_ID"),
+        T("product_category").alias("PRODUCT_CATEGORY"),
+        T("region").alias("REGION"),
+        T("country").alias("COUNTRY"),
+        T("warehouse").alias("WAREHOUSE"),
+        F.col("current_stock").alias("CURRENT_STOCK"),
+        F.col("reorder_point").alias("REORDER_POINT"),
+        F.col("lead_time").alias("LEAD_TIME"),
+        D("last_restock_date").alias("LAST_RESTOCK_DATE"),
     )
     reorder = F.coalesce(F.col("CURRENT_STOCK") <= F.col("REORDER_POINT"), F.lit(False))
     return flat.where(
@@ -261,18 +276,22 @@ def clean_stores(raw: DataFrame) -> DataFrame:
 
     Postal codes keep their leading zeros; a numeric code keeps its digits.
     """
-    v = F.parse_json(F.col("raw_data"))
-    flat = raw.select(
-        json_text(v, "store_id").alias("STORE_ID"),
-        T(json_text(v, "store_name")).alias("STORE_NAME"),
-        T(json_text(v, "store_type")).alias("STORE_TYPE"),
-        T(json_text(v, "region")).alias("REGION"),
-        T(json_text(v, "country")).alias("COUNTRY"),
-        T(json_text(v, "city")).alias("CITY"),
-        T(json_text(v, "address")).alias("ADDRESS"),
-        json_text(v, "postal_code").alias("POSTAL_CODE"),
-        json_number(v, "square_footage").alias("SQUARE_FOOTAGE"),
-        json_number(v, "employee_count").alias("EMPLOYEE_COUNT"),
+    fields = _json_fields(
+        raw,
+        ["store_id", "store_name", "store_type", "region", "country", "city", "address", "postal_code"],
+        ["square_footage", "employee_count"],
+    )
+    flat = fields.select(
+        F.col("store_id").alias("STORE_ID"),
+        T("store_name").alias("STORE_NAME"),
+        T("store_type").alias("STORE_TYPE"),
+        T("region").alias("REGION"),
+        T("country").alias("COUNTRY"),
+        T("city").alias("CITY"),
+        T("address").alias("ADDRESS"),
+        F.col("postal_code").alias("POSTAL_CODE"),
+        F.col("square_footage").alias("SQUARE_FOOTAGE"),
+        F.col("employee_count").alias("EMPLOYEE_COUNT"),
     )
     return flat.where(
         all_of(key_present("STORE_ID"), positive("SQUARE_FOOTAGE"), positive("EMPLOYEE_COUNT"))

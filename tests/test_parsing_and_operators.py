@@ -48,7 +48,7 @@ def test_date(spark, text, expected):
      ("2021-02-30 10:00:00", None, None), ("2021-01-03 25:00:00", None, None), ("", None, None)],
 )
 def test_review_timestamp(spark, text, day, time):
-    d, t = parsing.split_timestamp(F.col("v"))
+    d, t = parsing.split_timestamp("v")
     row = spark.createDataFrame([(text,)], "v string").select(d.alias("d"), t.alias("t")).first()
     assert (row.d, row.t) == (day, time)
 
