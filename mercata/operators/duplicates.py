@@ -9,7 +9,7 @@ by joining the table back to itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,17 +78,19 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def _sort_field(name: str, direction: str, dtype: str) -> list[Column]:
+NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
+
+
+def _sort_value(name: str, direction: str, dtype: str) -> tuple[Column, Callable[[Column], Column]]:
+    """An ascending sort value for ``name`` and the function that restores the column from it."""
     c = F.col(name)
     if direction == "asc":
-        value = c
-    elif dtype == "date":
-        value = -F.unix_date(c)
-    elif dtype in ("double", "float", "int", "bigint", "smallint", "tinyint") or dtype.startswith("decimal"):
-        value = -c
-    else:
-        raise ValueError(f"descending order is not supported for {name} of type {dtype}")
-    return [c.isNull(), value]
+        return c, lambda v: v
+    if dtype == "date":
+        return -F.unix_date(c), lambda v: F.date_from_unix_date(-v)
+    if dtype in NUMERIC or dtype.startswith("decimal"):
+        return -c, lambda v: (-v).cast(dtype)
+    raise ValueError(f"descending order is not supported for {name} of type {dtype}")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
@@ -99,15 +101,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, st
     deterministic.  Implemented as ``min(struct(...))`` per key, which
     aggregates partially before the shuffle, so a key repeated across a
     large share of the table never lands whole in one task (a window
-    ``row_number`` would sort it there).
+    ``row_number`` would sort it there).  The struct holds only the sort
+    values, from which the row is restored, so no value travels twice.
     """
     types = dict(df.dtypes)
     ranked = [c for c, _ in order]
     rest = [c for c in df.columns if c not in keys and c not in ranked]
     fields: list[Column] = []
+    restore: dict[str, Column] = {}
     for i, (c, direction) in enumerate(list(order) + [(c, "asc") for c in rest]):
-        null_flag, value = _sort_field(c, direction, types[c])
-        fields += [null_flag.alias(f"_f{i}n"), value.alias(f"_f{i}v")]
-    payload = F.struct(*[F.col(c) for c in df.columns if c not in keys]).alias("_row")
-    best = ensure_parallelism(df).groupBy(*keys).agg(F.min(F.struct(*fields, payload)).alias("_best"))
-    return best.select(*keys, "_best._row.*").select(*df.columns)
+        value, inverse = _sort_value(c, direction, types[c])
+        fields += [F.col(c).isNull().alias(f"n{i}"), value.alias(f"v{i}")]
+        restore[c] = F.when(~F.col(f"_best.n{i}"), inverse(F.col(f"_best.v{i}")))
+    best = ensure_parallelism(df).groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else restore[c].alias(c) for c in df.columns])
