@@ -34,6 +34,7 @@ from mercata.functions.dates import (
 )
 from mercata.functions.numeric import COUNT, exact, r2, safe_ratio, times
 from mercata.operators.broadcast import broadcast_all_if_small, broadcast_if_small
+from mercata.operators.duplicates import keep_first
 from mercata.operators.partitioning import ensure_parallelism
 from mercata.operators.periods import COPIES, MATCH_DATE, at_least_one, non_null, period_days
 from mercata.plans.attribution import (
@@ -137,15 +138,13 @@ def sales_enriched(
     return _flags(enriched)
 
 
-def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
+def _first_per_day(lookup: DataFrame, order: list[tuple[str, str]], payload: list[str]) -> DataFrame:
+    """The first row per (REGION, day) by ``order`` (NULLs last), keeping ``payload``."""
+    return keep_first(lookup, DAY_KEYS, order).select(*DAY_KEYS, *payload)
 
 
-def _first_per_day(lookup: DataFrame, order: list[Column], payload: list[str]) -> DataFrame:
-    """The first row per (REGION, day) by ``order``: a partial ``min(struct)``, no window."""
-    key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], F.struct(*payload).alias("_row"))
-    best = lookup.groupBy(*DAY_KEYS).agg(F.min(key).alias("_best"))
-    return best.select(*DAY_KEYS, "_best._row.*")
+def _ascending(*columns: str) -> list[tuple[str, str]]:
+    return [(c, "asc") for c in columns]
 
 
 def sales_one_row(
@@ -161,24 +160,22 @@ def sales_one_row(
     """
     promo = _first_per_day(
         promotion_lookup(promos),
-        [-F.unix_date("_start")] + _nulls_last("PROMOTION_ID") + _nulls_last("PROMO_PRODUCT_CATEGORY")
-        + _nulls_last("PROMOTION_TYPE") + _nulls_last("DISCOUNT_PERCENTAGE") + _nulls_last("_end"),
+        [("_start", "desc")]
+        + _ascending("PROMOTION_ID", "PROMO_PRODUCT_CATEGORY", "PROMOTION_TYPE", "DISCOUNT_PERCENTAGE", "_end"),
         ["PROMOTION_ID", "PROMOTION_TYPE", "PROMO_PRODUCT_CATEGORY", "DISCOUNT_PERCENTAGE"],
     )
     campaign = _first_per_day(
         campaign_lookup(campaigns),
-        [-F.unix_date("_start")] + _nulls_last("CAMPAIGN_ID") + _nulls_last("CAMPAIGN_NAME")
-        + _nulls_last("CAMPAIGN_TYPE") + _nulls_last("_category") + _nulls_last("TARGET_AUDIENCE")
-        + _nulls_last("_end") + _nulls_last("CAMPAIGN_BUDGET") + _nulls_last("CAMPAIGN_REACH")
-        + _nulls_last("CAMPAIGN_CONVERSION_RATE"),
+        [("_start", "desc")]
+        + _ascending("CAMPAIGN_ID", "CAMPAIGN_NAME", "CAMPAIGN_TYPE", "_category", "TARGET_AUDIENCE", "_end",
+                     "CAMPAIGN_BUDGET", "CAMPAIGN_REACH", "CAMPAIGN_CONVERSION_RATE"),
         ["CAMPAIGN_ID", "CAMPAIGN_NAME", "CAMPAIGN_TYPE", "TARGET_AUDIENCE", "CAMPAIGN_BUDGET",
          "CAMPAIGN_REACH", "CAMPAIGN_CONVERSION_RATE"],
     )
     shipment = _first_per_day(
         shipment_lookup(shipments),
-        _nulls_last("SHIPMENT_ID") + _nulls_last("_order") + _nulls_last("_delivery")
-        + _nulls_last("SHIPPING_METHOD") + _nulls_last("SHIPPING_STATUS") + _nulls_last("SHIPPING_COST")
-        + _nulls_last("_country") + _nulls_last("CARRIER"),
+        _ascending("SHIPMENT_ID", "_order", "_delivery", "SHIPPING_METHOD", "SHIPPING_STATUS", "SHIPPING_COST",
+                   "_country", "CARRIER", "DESTINATION_REGION", "ESTIMATED_LEAD_DAYS"),
         ["SHIPMENT_ID", "SHIPPING_METHOD", "SHIPPING_STATUS", "SHIPPING_COST", "CARRIER",
          "DESTINATION_REGION", "ESTIMATED_LEAD_DAYS"],
     )
