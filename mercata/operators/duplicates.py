@@ -93,7 +93,9 @@ def _sort_value(name: str, direction: str, dtype: str) -> tuple[Column, Callable
     raise ValueError(f"descending order is not supported for {name} of type {dtype}")
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]], spread: bool = True
+) -> DataFrame:
     """Keep one row per key: the first by ``order``, then by the other columns.
 
     ``order`` lists ``(column, "asc" | "desc")``; NULLs always sort last, and
@@ -103,6 +105,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, st
     large share of the table never lands whole in one task (a window
     ``row_number`` would sort it there).  The struct holds only the sort
     values, from which the row is restored, so no value travels twice.
+    With ``spread`` an input arriving in too few splits is first spread over
+    the cluster (see :func:`ensure_parallelism`); small inputs skip that.
     """
     types = dict(df.dtypes)
     ranked = [c for c, _ in order]
@@ -113,5 +117,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, st
         value, inverse = _sort_value(c, direction, types[c])
         fields += [F.col(c).isNull().alias(f"n{i}"), value.alias(f"v{i}")]
         restore[c] = F.when(~F.col(f"_best.n{i}"), inverse(F.col(f"_best.v{i}")))
-    best = ensure_parallelism(df).groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    source = ensure_parallelism(df) if spread else df
+    best = source.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
     return best.select(*[F.col(c) if c in keys else restore[c].alias(c) for c in df.columns])

@@ -139,8 +139,12 @@ def sales_enriched(
 
 
 def _first_per_day(lookup: DataFrame, order: list[tuple[str, str]], payload: list[str]) -> DataFrame:
-    """The first row per (REGION, day) by ``order`` (NULLs last), keeping ``payload``."""
-    return keep_first(lookup, DAY_KEYS, order).select(*DAY_KEYS, *payload)
+    """The first row per (REGION, day) by ``order`` (NULLs last), keeping ``payload``.
+
+    Lookups are calendars or per-day tables, small at any scale, so they are
+    not spread first.
+    """
+    return keep_first(lookup, DAY_KEYS, order, spread=False).select(*DAY_KEYS, *payload)
 
 
 def _ascending(*columns: str) -> list[tuple[str, str]]:
