@@ -14,16 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
-SOURCE = "__text_bytes"
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of a binary array whose texts add up to about ``limit`` bytes."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    """Row ranges of a string array whose texts add up to about ``limit`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(texts):
         base = ends[start - 1] if start else 0
@@ -34,20 +33,23 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 def map_texts(
     docs: DataFrame,
-    function: Callable[[list[bytes]], list],
+    function: Callable[..., list],
     results: T.StructType,
     keep: list[str],
     text: str = "text",
+    rows: bool = False,
 ) -> DataFrame:
     """The columns ``keep`` of ``docs`` with the columns ``results`` beside them.
 
-    ``function`` gets a list of texts (a null text is empty) and returns one
-    sequence per result column.  A kept column that has the name of a result
-    column gives way to it.
+    ``function`` gets a list of texts (a null text is empty), with ``rows``
+    also the kept columns as an Arrow batch, and returns one sequence per
+    result column.  A kept column that has the name of a result column gives
+    way to it.
     """
     names = {f.name.lower() for f in results.fields}
     keep = [c for c in keep if c.lower() not in names]
-    source = docs.select(*[F.col(f"`{c}`") for c in keep], F.coalesce(F.col(text), F.lit("")).cast("binary").alias(SOURCE))
+    source = docs.select(*keep, *([] if text in keep else [text]))
+    place = source.columns.index(text)
     schema = T.StructType([source.schema[c] for c in keep] + list(results.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +57,12 @@ def map_texts(
 
         kinds = [to_arrow_type(f.dataType) for f in results.fields]
         for batch in batches:
-            texts = batch.column(len(keep))
-            for start, stop in text_slices(texts):
+            for start, stop in text_slices(batch.column(place)):
                 part = batch.slice(start, stop - start)
-                found = function(part.column(len(keep)).to_pylist())
-                columns = [part.column(i) for i in range(len(keep))]
-                columns += [pa.array(values, type=kind) for values, kind in zip(found, kinds)]
-                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema.fields])
+                texts = pc.fill_null(part.column(place).cast(pa.binary()), b"").to_pylist()
+                kept = part.select(list(range(len(keep))))
+                found = function(texts, kept) if rows else function(texts)
+                columns = [*kept.columns, *(pa.array(values, type=kind) for values, kind in zip(found, kinds))]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(run, schema)

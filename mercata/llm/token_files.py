@@ -33,6 +33,11 @@ BLOCK_IDS = 1 << 20
 #: Pieces of text whose ids a worker remembers.
 KNOWN_PIECES = 1_000_000
 
+ENCODED = T.StructType([
+    T.StructField("ids", T.BinaryType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("part", T.IntegerType()),
+])
 BLOCKS = T.StructType([
     T.StructField("part", T.IntegerType()),
     T.StructField("block", T.IntegerType()),
@@ -47,58 +52,54 @@ BLOCKS = T.StructType([
 ])
 
 
-class Encoder:
-    """The library's ids of a text, each different piece between spaces encoded once.
-
-    The vocabulary never joins characters across a space or a line feed, so a
-    text's ids are those of its pieces in turn.  Pieces new to a worker are
-    encoded together, with a marker between them; pieces that hold the marker
-    go to the library one by one.
-    """
-
-    MARKER = "\x01"
+class Pieces(dict[str, bytes]):
+    """The library's ids of pieces of text, each different piece encoded once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        (self.marker,) = self.plain([self.MARKER])[0]
-        self.known: dict[str, bytes] = {}
-
-    def plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, pieces: list[str]) -> None:
-        odd = [p for p in pieces if self.MARKER in p]
-        self.known.update((p, ids.tobytes()) for p, ids in zip(odd, self.plain(odd)))
-        fresh = [p for p in pieces if self.MARKER not in p]
-        for start in range(0, len(fresh), 1000):
-            part = fresh[start:start + 1000]
-            ids = self.plain([f" {self.MARKER} ".join(part)])[0]
-            marks = np.flatnonzero(ids == self.marker)
-            size, raw = self.kind.itemsize, ids.tobytes()
-            starts, ends = (np.append(-1, marks) + 1) * size, np.append(marks, len(ids)) * size
-            self.known.update((p, raw[a:b]) for p, a, b in zip(part, starts.tolist(), ends.tolist()))
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]  # letters and marks are never merged
+        else:
+            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype=self.kind).tobytes()
+        self[piece] = ids
+        return ids
+
+
+class Encoder:
+    """The library's ids of whole texts.
+
+    The vocabulary ignores the case of letters and never joins characters
+    across a space or a line feed, so a text's ids are those of its pieces in
+    turn.  A text that may name a special token keeps its case.
+    """
+
+    def __init__(self, path: str):
+        self.known = Pieces(path)
+        self.kind = self.known.kind
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.decode().replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        known = self.known
-        self.learn(list({p for pieces in split for p in pieces if p not in known}))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, (t if b"<|" in t else t.lower()).decode().replace("\n", " ").split(" "))) for t in texts]
 
 
 _encoders: dict[str, Encoder] = {}
 
 
-def _encode(texts: list[bytes], path: str, end_id: int) -> list:
+def _encode(texts: list[bytes], rows: pa.RecordBatch, path: str, end_id: int, bounds: np.ndarray) -> list:
+    """Ids of each text, their width in bytes, and the key range of its row (the first for a null key)."""
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     encoder = _encoders[path]
     end = np.array(end_id, dtype=encoder.kind).tobytes()
-    return [[ids + end for ids in encoder(texts)], [encoder.kind.itemsize] * len(texts)]
+    keys = rows.column(0).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+    return [[ids + end for ids in encoder(texts)], [encoder.kind.itemsize] * len(texts), np.searchsorted(bounds, keys)]
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -112,7 +113,7 @@ def _block(part: int, number: int, width: int, keys: list, ids: list[bytes]) ->
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks from sorted rows ``(part, key, ids, width)``."""
+    """Blocks from sorted rows ``(key, ids, width, part)``."""
     from pyspark.sql.pandas.types import to_arrow_schema
 
     schema = to_arrow_schema(BLOCKS)
@@ -123,7 +124,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(_block(state[0], number, state[1], keys, ids), schema)], schema=schema)
 
     for batch in batches:
-        for part, key, own, width in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, own, width, part in zip(*(c.to_pylist() for c in batch.columns)):
             if keys and (part != state[0] or size >= BLOCK_IDS):
                 yield closed()
                 number, size, keys, ids = number + 1, 0, [], []
@@ -144,22 +145,13 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)] or [0.5], 10000)).first()[0] if parts > 1 else None
-    schema = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("width", T.IntegerType())])
-    encoded = map_texts(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("body")), partial(_encode, path=vocabulary, end_id=end_id), schema, ["key"], "body")
     bounds = np.unique(cuts or [])
-    encoded = encoded.mapInArrow(partial(_with_part, bounds=bounds), "part int, key long, ids binary, width int")
+    keyed = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("body"))
+    encoded = map_texts(keyed, partial(_encode, path=vocabulary, end_id=end_id, bounds=bounds), ENCODED, ["key"], "body", rows=True)
     ordered = encoded.repartitionById(len(bounds) + 1, "part").sortWithinPartitions("part", "key", "ids")
     ordered.mapInArrow(_pack, BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
-def _with_part(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The number of the key range beside each row; 0 for a row without key."""
-    for batch in batches:
-        keys = batch.column(0)
-        part = np.searchsorted(bounds, keys.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False), side="left")
-        yield pa.RecordBatch.from_arrays([pa.array(part, type=pa.int32()), *batch.columns], names=["part", *batch.schema.names])
-
-
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document from blocks: its place in the block, length and checksum."""
     for batch in batches:
