@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.session import storage_root
+from mercata.session import new_folder, storage_root
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,6 +24,13 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`saved`, as a compressed table; for rows as many as the corpus has passages."""
+    path = new_folder(frame.sparkSession, purpose)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def numbered(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
     """``docs`` with columns named by position, and the new names of ``names``.
 
