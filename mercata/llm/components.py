@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mercata.llm.tables import saved
 
+EDGES_PER_FILE = 1_000_000
+
 
 def _least(edges: DataFrame) -> DataFrame:
     """For every node its smallest neighbour, or itself if that is smaller."""
@@ -22,14 +24,14 @@ def components(edges: DataFrame) -> DataFrame:
     Neighbourhoods are never gathered: only minima are aggregated and joined.
     """
     edges = saved(edges.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    seen = None
+    files, seen = -(-max(1, edges.count()) // EDGES_PER_FILE), None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = both.join(_least(both), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = larger.filter("u != v").distinct()
         least = _least(larger)
         smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = saved(smaller.union(least.select("u", F.col("m").alias("v"))).filter("u != v").distinct())
+        edges = saved(smaller.union(least.select("u", F.col("m").alias("v"))).filter("u != v").distinct(), files)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break

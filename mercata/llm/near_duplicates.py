@@ -75,9 +75,9 @@ def links(prints: DataFrame, distance: int = MAX_DISTANCE, crowded: int = CROWDE
     index = _index(prints)
     key = ["part", "slot", "rest"]
     full = index.filter(f"slot = {HALF_BITS}").groupBy("part", "rest").count().filter(F.col("count") > crowded)
-    full = saved(full.select("part", F.explode(F.expr(_variants("rest", HALF_BITS))).alias("e")).select("part", "e.slot", "e.rest").distinct())
     if full.isEmpty():
         return _meet(index, key, distance)
+    full = full.select("part", F.explode(F.expr(_variants("rest", HALF_BITS))).alias("e")).select("part", "e.slot", "e.rest").distinct()
     # The other half differs by three bits at most: one of its quarters by one at most.
     quarter = HALF_BITS // 2
     other = f"if(part = 0, shiftrightunsigned(f, {HALF_BITS}), f & 4294967295L)"
@@ -102,7 +102,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     marked = saved(fingerprinted(docs.select(F.col(key).alias("key"), F.col(text).alias("body")), ["key"], "body", words))
     prints = marked.groupBy(F.col("fingerprint").alias("f")).agg(F.min("key").alias("first"))
     roots = components(links(prints.select("f"), distance)).select(F.col("node").alias("f"), "root")
-    grouped = saved(prints.join(roots, "f", "left").select("f", "first", F.coalesce("root", "f").alias("root")))
+    grouped = prints.join(roots, "f", "left").select("f", "first", F.coalesce("root", "f").alias("root"))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(names, "root").select(F.col("f").alias("fingerprint"), "component_id")
     return marked.join(named, "fingerprint").select(

@@ -13,15 +13,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def saved(frame: DataFrame) -> DataFrame:
+def saved(frame: DataFrame, files: int | None = None) -> DataFrame:
     """The rows of ``frame``, computed once and kept in the shared folder.
 
     Later steps read the stored rows, so a lost executor costs no earlier work.
+    A small result names the number of ``files`` it is gathered into.
     """
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(storage_root(frame.sparkSession))
-    return frame.checkpoint()
+    return (frame.repartition(files) if files else frame).checkpoint()
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -47,8 +48,7 @@ def with_picks(docs: DataFrame, key: str, picks: DataFrame) -> DataFrame:
     ``picks`` has one row per ``pick_key`` and counts in ``rows`` the documents
     behind it; where they are several, one of them stands for all.
     """
-    picks = saved(picks)
     chosen = docs.join(picks, F.col(key).eqNullSafe(F.col("pick_key")))
-    if picks.filter("rows > 1").isEmpty():
+    if docs.groupBy(key).count().filter("count > 1").isEmpty():
         return chosen
     return chosen.filter("rows = 1").union(chosen.filter("rows > 1").dropDuplicates([key]))
