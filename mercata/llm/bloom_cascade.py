@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from mercata.llm.tables import saved
 
+#: The keys that a filter is built from are about as many as the listed ones.
+FILES = 4
+
 
 @dataclass(frozen=True)
 class Level:
@@ -63,7 +66,7 @@ class Cascade:
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """The cascade of the keys ``listed`` over the distinct keys ``universe`` (both in a column ``key``)."""
-    inside = saved(listed.select("key").distinct())
+    inside = saved(listed.select("key").distinct(), FILES)
     count, total = inside.count(), universe.count()
     if not count:
         return Cascade(())
@@ -73,6 +76,6 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     while count:
         level = _level(len(levels), inside, count, rate)
         levels.append(level)
-        inside, outside = saved(outside.filter(level.has(F.col("key")))), inside
+        inside, outside = saved(outside.filter(level.has(F.col("key"))), FILES), inside
         count, rate = inside.count(), 0.5
     return Cascade(tuple(levels))

@@ -87,14 +87,14 @@ def mixed_pieces(sizes: DataFrame, block_words: int = BLOCK_WORDS, seed: int = S
     ``pieces`` lists the ``[start, end)`` word ranges of the row that the mix
     takes, a range for every time.  Equal inputs give equal mixes.
     """
-    totals = saved(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    totals = saved(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), files=1)
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(w) for w in WEIGHTS]), (number % len(WEIGHTS) + 1).cast("int"))
     targets = capped_targets(totals.withColumn("weight", weight), F.col("weight"))
     targets = targets.withColumn("seats", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"))
     sources = apportion(targets, [], "target", "seats", ["source"]).withColumnsRenamed({"quota": "source_quota"})
     shards = F.least(F.lit(MAX_SHARDS), F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS)))
-    sources = saved(sources.select(F.col("source").alias("own_source"), "source_size", "target", "source_quota", shards.alias("shards")))
+    sources = saved(sources.select(F.col("source").alias("own_source"), "source_size", "target", "source_quota", shards.alias("shards")), files=1)
 
     dealt = sizes.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("own_source")))
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key", "size"), "shards"))
