@@ -40,8 +40,8 @@ NOTICES = {
 }
 CONTAINMENT = 0.8
 BLOCK_WORDS = 64
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: What stands between words of lower-case letters, digits and characters beyond ASCII.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _strings(values: list[str]) -> str:
@@ -81,11 +81,11 @@ def scan_licenses(
     the smallest and largest start among them, ``base_labels`` their labels,
     ``labels`` those of matching notices too, and ``score`` the best share of a
     template's words in one block (0 where nothing matches).  Null and empty
-    texts have no words and no labels; repeated rows are scanned one by one.
+    texts have no words and no labels; case is ignored; repeated rows are scanned one by one.
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     templates = [t.split() for t in (*phrases, *notices)]
-    words = docs.select(F.col(key).alias("key"), F.expr(f"coalesce(regexp_extract_all(translate(`{text}`, '{UPPER}', '{LOWER}'), r'{WORD}', 0), array())").alias("words"))
+    words = docs.select(F.col(key).alias("key"), F.coalesce(F.array_remove(F.split(F.lower(F.col(text)), BETWEEN), ""), F.array().cast("array<string>")).alias("words"))
     order = word_order(words, templates)
     table = template_table(docs.sparkSession, phrases, notices, order, containment)
     prefixes = sorted({t for share, group in ((1.0, phrases), (containment, notices)) for x in group

@@ -203,7 +203,11 @@ def train(docs: DataFrame, text: str = "text") -> Tagger:
     """
     first = F.regexp_instr(F.col(text), F.lit("[0-9@]"))
     piece = F.substring(F.col(text), F.greatest(F.lit(1), first - PIECE_CHARS // 4), F.lit(PIECE_CHARS))
-    sample = docs.filter(first > 0).select(piece.alias("piece")).distinct().orderBy(F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES)
+    pieces = docs.filter(first > 0).select(piece.alias("piece"))
+    # Twice the wanted share of the hashes, so that no task brings more than its part of the sample.
+    share = min(1.0, 2 * SAMPLE_PIECES / max(1, docs.filter(F.col(text).rlike("[0-9@]")).count()))
+    low = F.pmod(F.xxhash64("piece"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+    sample = pieces.filter(low).distinct().orderBy(F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES)
     return Tagger(SYMBOLS, 2 * len(KINDS) + 1).fit(*training_set([r.piece for r in sample.collect()]))
 
 

@@ -28,6 +28,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,12 +224,15 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     kind = docs.schema[key].dataType.simpleString()
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    bodies = docs.select(F.col(key).alias("key"), F.xxhash64(body).alias("mark"), body.alias("body"))
+    # Keys name the rows; only where some repeat does a mark of the text tell them apart.
+    unique = docs.groupBy(key).count().filter("count > 1").isEmpty()
+    bodies = docs.select(F.col(key).alias("key"), (F.lit(0) if unique else F.xxhash64(body)).cast("long").alias("mark"), body.alias("body"))
     places = stored(bodies.mapInArrow(partial(_anchors, length=length), f"anchor long, stretch long, key {kind}, mark long, first long, span int"), "anchors")
 
     kinds = places.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("key", "mark", "first", "span")).alias("at"))
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("surroundings"), F.sum("copies").alias("uses")).filter("uses > 1")
-    shared = stored(kinds.join(anchors, "anchor").select("anchor", "stretch", "copies", "at.*", "surroundings"), "stretches")
+    # Read twice; kept on the executors' disks, and made again from the anchors where one is lost.
+    shared = kinds.join(anchors, "anchor").select("anchor", "stretch", "copies", "at.*", "surroundings").persist(StorageLevel.DISK_ONLY)
     whole = shared.filter("copies > 1").select("anchor", "stretch", F.lit(0).cast("long").alias("start"), (F.col("span") + length).cast("long").alias("end"))
 
     wanted = shared.filter("surroundings > 1").groupBy("key", "mark").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "first", "span", (F.col("surroundings") > crowded).alias("crowded"))).alias("wanted"))
