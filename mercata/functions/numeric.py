@@ -8,14 +8,18 @@ result does not depend on summation order or binary rounding (1.005 rounds to
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Exact type for money and rates: 28 integer digits, 10 decimals.
 EXACT = DecimalType(38, 10)
+BEYOND_RANGE = "a measure of 10^28 or more cannot be counted exactly"
 # Exact type for row counts used as multipliers.
 COUNT = DecimalType(20, 0)
+QUOTIENT = DecimalType(38, 6)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +27,14 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A DOUBLE as an exact decimal (NULL if beyond 10^28)."""
-    return _col(c).try_cast(EXACT)
+    """A DOUBLE as an exact decimal; a value of 10^28 or more fails the job.
+
+    Such an amount cannot be counted exactly, and leaving it out of a sum
+    unnoticed would be worse than stopping.
+    """
+    value = _col(c)
+    number = value.try_cast(EXACT)
+    return F.when(number.isNull() & value.isNotNull(), F.raise_error(F.lit(BEYOND_RANGE))).otherwise(number)
 
 
 def times(value: Column | str, count: Column | str) -> Column:
@@ -46,8 +56,19 @@ def r0(c: Column | str) -> Column:
 
 
 def safe_ratio(a: Column | str, b: Column | str) -> Column:
-    """``a / b``, NULL when ``b`` is 0 or NULL."""
-    return F.try_divide(_col(a), _col(b))
+    """``a / b`` cut (not rounded) after six decimals, NULL when ``b`` is 0 or NULL.
+
+    Cutting keeps a quotient just under a half below it, so the report's own
+    rounding is the only one.  The cut needs the product of quotient and
+    divisor exactly: divisors under 10^9 with up to ten decimals, or under
+    10^17 with up to two.
+    """
+    a, b = _col(a), _col(b)
+    quotient = F.try_divide(a, b).cast(QUOTIENT)
+    short, fine, wide = quotient.try_cast(DecimalType(18, 6)), b.try_cast(DecimalType(19, 10)), b.try_cast(DecimalType(19, 2))
+    product = F.coalesce(short * fine, F.when(wide == b, short * wide))
+    step = F.signum(quotient).cast(DecimalType(1, 0)) * F.lit(Decimal("0.000001"))
+    return F.when(F.abs(product) > F.abs(a), (quotient - step).cast(QUOTIENT)).otherwise(quotient)
 
 
 def pct(part: Column | str, whole: Column | str) -> Column:

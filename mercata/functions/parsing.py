@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns stand inside SQL strings, where ``\\\\z`` is the very end of the text
+# (``$`` would also match before a final line break).
 # A signed decimal with an optional fraction and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\\z"
 # A zero-padded calendar date.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 # A zero-padded date with an optional 24-hour time, separated by a space or T.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\\z"
 
 # Each rule is one SQL expression over a named column (written ``@``), so a
 # parsed column costs a single call to build however many steps it has.
@@ -98,7 +100,13 @@ def json_text(v: Column | str, key: str) -> Column:
 def json_number(v: Column | str, key: str) -> Column:
     """A top-level JSON number, or a string holding one, as DOUBLE.
 
-    A missing key or JSON null gives NULL; any other value fails the job,
-    because it means the export itself is broken.
+    A missing key or JSON null gives NULL; any other value (true, an object,
+    text that is no decimal number) fails the job, because it means the export
+    itself is broken.
     """
-    return F.variant_get(_col(v), f"$.{key}", "double")
+    value = F.variant_get(_col(v), f"$.{key}", "variant")
+    kind, text = F.schema_of_variant(value), F.variant_get(_col(v), f"$.{key}", "string")
+    is_number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    is_text = (kind == "STRING") & text.rlike(NUMBER_PATTERN.replace("\\\\", "\\"))
+    wrong = F.raise_error(F.concat(F.lit(f"{key} is no number: "), text))
+    return F.when(value.isNull() | (kind == "VOID"), F.lit(None).cast("double")).when(is_number | is_text, text.try_cast("double")).otherwise(wrong)

@@ -1,7 +1,9 @@
 """Entry points of the cleaning jobs, marts, analyses and dashboard panels.
 
-Dashboard panels run with no filter here; the functions in
-:mod:`mercata.plans.dashboards` take the filters.
+Clean tables and marts are written to the warehouse, replacing the old ones;
+analyses read the raw tables through the same cleaning.  Dashboard panels take
+their filters: lists (None or empty for all, None in a list for NULL) and the
+promotion flag.
 """
 
 from __future__ import annotations
@@ -14,57 +16,70 @@ from mercata.plans import campaigns as cp
 from mercata.plans import cleaning
 from mercata.plans import dashboards as db
 from mercata.plans import marts
+from mercata.plans import operations as op
 from mercata.plans import promotions as pi
+from mercata.plans.warehouse import ANALYTICS, SILVER
 
 # ------------------------------------------------------------ cleaning
 
 
+def _clean_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The clean table of ``name``, written to the warehouse in place of the old one."""
+    return c.stored(c.clean(spark, root, name), root, SILVER, name)
+
+
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "financial_transactions")
+    return _clean_table(spark, root, "financial_transactions")
 
 
 def clean_promotions(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "promotions")
+    return _clean_table(spark, root, "promotions")
 
 
 def clean_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "marketing_campaigns")
+    return _clean_table(spark, root, "marketing_campaigns")
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "product_reviews")
+    return _clean_table(spark, root, "product_reviews")
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "customer_demographics")
+    return _clean_table(spark, root, "customer_demographics")
 
 
 def clean_service(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "service_interactions")
+    return _clean_table(spark, root, "service_interactions")
 
 
 def clean_shipments(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "shipments")
+    return _clean_table(spark, root, "shipments")
 
 
 def clean_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "supplier_information")
+    return _clean_table(spark, root, "supplier_information")
 
 
 def clean_employees(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "employee_records")
+    return _clean_table(spark, root, "employee_records")
 
 
 def clean_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "inventory")
+    return _clean_table(spark, root, "inventory")
 
 
 def clean_stores(spark: SparkSession, root: str) -> DataFrame:
-    return c.clean(spark, root, "store_locations")
+    return _clean_table(spark, root, "store_locations")
 
 
 def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_transactions(c.raw(spark, root, "financial_transactions"))
+    """The ledger rows that cleaning drops, written beside the clean table."""
+    dropped = cleaning.quarantine_transactions(c.raw(spark, root, "financial_transactions"))
+    return c.stored(dropped, root, SILVER, "financial_transactions_quarantine")
+
+
+def clean_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return c.stored(c.purchases(spark, root), root, SILVER, "customer_purchases")
 
 
 def deduplicate_by_key(spark: SparkSession, root: str) -> DataFrame:
@@ -187,17 +202,20 @@ def _mart_inputs(spark: SparkSession, root: str):
 
 
 def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return marts.sales_enriched(*_mart_inputs(spark, root))
+    return c.stored(marts.sales_enriched(*_mart_inputs(spark, root)), root, ANALYTICS, "VENTES_ENRICHIES", ["ANNEE"])
 
 
 def sales_one_row(spark: SparkSession, root: str) -> DataFrame:
-    return marts.sales_one_row(*_mart_inputs(spark, root))
+    return c.stored(marts.sales_one_row(*_mart_inputs(spark, root)), root, ANALYTICS, "VENTES_UNIQUES", ["ANNEE"])
+
+
+def promotion_mart(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The promotion mart as a plan, for the panels that only read it."""
+    return marts.promotion_kpis(c.transactions(spark, root), c.promotions(spark, root), c.reviews(spark, root), as_of)
 
 
 def promotion_kpis(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return marts.promotion_kpis(
-        c.transactions(spark, root), c.promotions(spark, root), c.reviews(spark, root), as_of
-    )
+    return c.stored(promotion_mart(spark, root, as_of), root, ANALYTICS, "PROMOTIONS_ACTIVES")
 
 
 def promotion_kpis_entity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -207,7 +225,7 @@ def promotion_kpis_entity(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 
 def customers_enriched(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return marts.customers_enriched(c.customers(spark, root), c.service(spark, root), as_of)
+    return c.stored(marts.customers_enriched(c.customers(spark, root), c.service(spark, root), as_of), root, ANALYTICS, "CLIENTS_ENRICHIS")
 
 
 # ----------------------------------------------------- sales dashboard
@@ -230,24 +248,24 @@ def sales_region_options(spark: SparkSession, root: str) -> DataFrame:
     return db.sales_region_options(sales_fact(spark, root))
 
 
-def sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return db.sales_summary(sales_fact(spark, root))
+def sales_summary(spark: SparkSession, root: str, years=None, regions=None, promo=None) -> DataFrame:
+    return db.sales_summary(sales_fact(spark, root), years, regions, promo)
 
 
-def sales_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return db.sales_monthly(sales_fact(spark, root))
+def sales_monthly(spark: SparkSession, root: str, years=None, regions=None, promo=None) -> DataFrame:
+    return db.sales_monthly(sales_fact(spark, root), years, regions, promo)
 
 
-def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
-    return db.sales_by_region(sales_fact(spark, root))
+def sales_by_region(spark: SparkSession, root: str, years=None, regions=None, promo=None) -> DataFrame:
+    return db.sales_by_region(sales_fact(spark, root), years, regions, promo)
 
 
-def sales_promo_split(spark: SparkSession, root: str) -> DataFrame:
-    return db.sales_promo_split(sales_fact(spark, root))
+def sales_promo_split(spark: SparkSession, root: str, years=None, regions=None, promo=None) -> DataFrame:
+    return db.sales_promo_split(sales_fact(spark, root), years, regions, promo)
 
 
-def sales_top_entities(spark: SparkSession, root: str) -> DataFrame:
-    return db.sales_top_entities(sales_fact(spark, root, by=["ENTITY"]))
+def sales_top_entities(spark: SparkSession, root: str, years=None, regions=None, promo=None) -> DataFrame:
+    return db.sales_top_entities(sales_fact(spark, root, by=["ENTITY"]), years, regions, promo)
 
 
 # ------------------------------------------------------- ROI dashboard
@@ -261,24 +279,24 @@ def roi_audience_options(spark: SparkSession, root: str) -> DataFrame:
     return db.roi_audience_options(campaign_fact(spark, root))
 
 
-def roi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return db.roi_summary(campaign_fact(spark, root))
+def roi_summary(spark: SparkSession, root: str, types=None, audiences=None) -> DataFrame:
+    return db.roi_summary(campaign_fact(spark, root), types, audiences)
 
 
-def roi_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return db.roi_by_type(campaign_fact(spark, root))
+def roi_by_type(spark: SparkSession, root: str, types=None, audiences=None) -> DataFrame:
+    return db.roi_by_type(campaign_fact(spark, root), types, audiences)
 
 
-def roi_by_audience(spark: SparkSession, root: str) -> DataFrame:
-    return db.roi_by_audience(campaign_fact(spark, root))
+def roi_by_audience(spark: SparkSession, root: str, types=None, audiences=None) -> DataFrame:
+    return db.roi_by_audience(campaign_fact(spark, root), types, audiences)
 
 
-def roi_top_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return db.roi_top_campaigns(campaign_fact(spark, root))
+def roi_top_campaigns(spark: SparkSession, root: str, types=None, audiences=None) -> DataFrame:
+    return db.roi_top_campaigns(campaign_fact(spark, root), types, audiences)
 
 
-def roi_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return db.roi_monthly(campaign_fact(spark, root))
+def roi_monthly(spark: SparkSession, root: str, types=None, audiences=None) -> DataFrame:
+    return db.roi_monthly(campaign_fact(spark, root), types, audiences)
 
 
 def campaign_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -310,28 +328,63 @@ def roi_monthly_entity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promo_category_options(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_category_options(promotion_kpis(spark, root))
+    return db.promo_category_options(promotion_mart(spark, root))
 
 
 def promo_region_options(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_region_options(promotion_kpis(spark, root))
+    return db.promo_region_options(promotion_mart(spark, root))
+
+
+def promo_kpi_summary(spark: SparkSession, root: str, categories=None, regions=None) -> DataFrame:
+    return db.promo_kpi_summary(promotion_mart(spark, root), categories, regions)
+
+
+def promo_kpi_by_category(spark: SparkSession, root: str, categories=None, regions=None) -> DataFrame:
+    return db.promo_kpi_by_category(promotion_mart(spark, root), categories, regions)
+
+
+def promo_kpi_by_region(spark: SparkSession, root: str, categories=None, regions=None) -> DataFrame:
+    return db.promo_kpi_by_region(promotion_mart(spark, root), categories, regions)
+
+
+def promo_kpi_top(spark: SparkSession, root: str, categories=None, regions=None) -> DataFrame:
+    return db.promo_kpi_top(promotion_mart(spark, root), categories, regions)
+
+
+def promo_kpi_by_discount_band(spark: SparkSession, root: str, categories=None, regions=None) -> DataFrame:
+    return db.promo_kpi_by_discount_band(promotion_mart(spark, root), categories, regions)
+
+
+# ------------------------------------------- stock, stores and customers
+
+
+def inventory_reorder_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return op.inventory_reorder_report(c.inventory(spark, root), as_of)
+
+
+def supplier_reliability_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return op.supplier_reliability_by_category(c.suppliers(spark, root), c.promotions(spark, root))
+
+
+def store_capacity_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return op.store_capacity_by_region(c.stores(spark, root), c.transactions(spark, root))
 
 
-def promo_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_kpi_summary(promotion_kpis(spark, root))
+def shipping_lead_time_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    return op.shipping_lead_time_by_carrier(c.shipments(spark, root))
 
 
-def promo_kpi_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_kpi_by_category(promotion_kpis(spark, root))
+def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
+    return op.promotion_lift(c.transactions(spark, root), c.promotions(spark, root))
 
 
-def promo_kpi_by_region(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_kpi_by_region(promotion_kpis(spark, root))
+def stock_vs_sales(spark: SparkSession, root: str) -> DataFrame:
+    return op.stock_vs_sales(c.inventory(spark, root), c.transactions(spark, root))
 
 
-def promo_kpi_top(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_kpi_top(promotion_kpis(spark, root))
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return op.customer_cohort_retention(c.purchases(spark, root))
 
 
-def promo_kpi_by_discount_band(spark: SparkSession, root: str) -> DataFrame:
-    return db.promo_kpi_by_discount_band(promotion_kpis(spark, root))
+def store_productivity(spark: SparkSession, root: str) -> DataFrame:
+    return op.store_productivity(c.stores(spark, root), c.purchases(spark, root))

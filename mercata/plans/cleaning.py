@@ -234,6 +234,19 @@ def clean_employees(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_purchases(raw: DataFrame) -> DataFrame:
+    """Customer purchases with an ID and a positive amount; online ones have no store."""
+    rule = all_of(key_present("purchase_id"), positive(SN("amount")))
+    return raw.where(rule).select(
+        F.col("purchase_id").alias("PURCHASE_ID"),
+        F.col("customer_id").alias("CUSTOMER_ID"),
+        D("purchase_date").alias("PURCHASE_DATE"),
+        F.col("store_id").alias("STORE_ID"),
+        T("product_category").alias("PRODUCT_CATEGORY"),
+        SN("amount").alias("AMOUNT"),
+    )
+
+
 def _json_fields(raw: DataFrame, texts: list[str], numbers: list[str]) -> DataFrame:
     """Top-level JSON values of ``raw_data``: the ``texts`` as text, the ``numbers`` as DOUBLE."""
     v = F.parse_json(F.col("raw_data"))

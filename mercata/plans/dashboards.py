@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from mercata.functions.bands import discount_band_percent
 from mercata.functions.dates import month_of, period_label, year_of
 from mercata.functions.numeric import COUNT, exact, r2, roi_pct, safe_ratio, times
+from mercata.operators.broadcast import broadcast_if_small
 from mercata.operators.periods import COPIES, at_least_one, non_null
 from mercata.operators.relational import (
     distinct_values,
@@ -49,6 +50,7 @@ from mercata.plans.attribution import (
     campaign_days,
     promotion_days,
     sales_by_day,
+    sales_only,
 )
 
 # ---------------------------------------------------------------- facts
@@ -76,9 +78,17 @@ def sales_fact(
     shipments: DataFrame,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Sales mart rows summarised per (REGION, day, ``by``) with their multiplicity."""
-    daily = sales_by_day(tx, extra_keys=list(by))
-    joined = daily.join(day_weights(promos, campaigns, shipments), DAY_KEYS, "left")
+    """Sales mart rows summarised per (REGION, day) with their multiplicity.
+
+    With more columns ``by`` a day has almost as many groups as sales, so each
+    sale stands for itself and meets the small table of days where it is.
+    """
+    weights = day_weights(promos, campaigns, shipments)
+    if by:
+        sales = sales_only(tx).select(*DAY_KEYS, *by, F.lit(1).cast("long").alias("N"), exact("AMOUNT").alias("AMOUNT_SUM"))
+        joined = sales.join(broadcast_if_small(weights), DAY_KEYS, "left")
+    else:
+        joined = sales_by_day(tx).join(weights, DAY_KEYS, "left")
     weight = at_least_one("NP") * at_least_one("NC") * at_least_one("NS")
     return joined.select(
         year_of("TRANSACTION_DATE").alias("ANNEE"),

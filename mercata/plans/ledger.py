@@ -60,6 +60,11 @@ def revenue_anomaly_alerts(
         .agg(F.count(F.lit(1)).alias("NB_TRANSACTIONS"), F.sum(exact("AMOUNT")).alias("_revenue"))
         .withColumn("_revenue", F.col("_revenue").cast("double"))
     )
+    # Every calendar month between a region's first and last sale counts, one without sales as zero.
+    month = F.make_date("ANNEE", "MOIS", F.lit(1))
+    spans = monthly.groupBy("REGION").agg(F.explode(F.sequence(F.min(month), F.max(month), F.expr("interval 1 month"))).alias("_month"))
+    calendar = spans.select("REGION", year_of("_month").alias("ANNEE"), month_of("_month").alias("MOIS"))
+    monthly = calendar.join(monthly, ["REGION", "ANNEE", "MOIS"], "left").fillna(0, ["NB_TRANSACTIONS", "_revenue"])
     w = (
         Window.partitionBy("REGION")
         .orderBy("ANNEE", "MOIS")

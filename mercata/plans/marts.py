@@ -130,10 +130,11 @@ def sales_enriched(
     shipment = shipment_lookup(shipments).select(*DAY_KEYS, *SHIPMENT_PART)
     promo, campaign = broadcast_all_if_small(promo, campaign)
     enriched = (
+        # Shipments first: their shuffle then carries each sale once, not once per match.
         _sale_part(tx)
+        .join(shipment, DAY_KEYS, "left")
         .join(promo, DAY_KEYS, "left")
         .join(campaign, DAY_KEYS, "left")
-        .join(shipment, DAY_KEYS, "left")
     )
     return _flags(enriched)
 

@@ -116,7 +116,8 @@ def numeric_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
                 F.struct(
                     F.min(v).alias("MIN_VALUE"),
                     F.max(v).alias("MAX_VALUE"),
-                    F.avg(v.try_cast(FINE)).cast("double").alias("AVG_VALUE"),
+                    # Beyond the exact type's range every value still counts, as a double.
+                    F.when(F.max(F.abs(v)) < 1e20, F.avg(v.try_cast(FINE)).cast("double")).otherwise(F.avg(v)).alias("AVG_VALUE"),
                     F.count_if(v < 0).alias("NB_NEGATIFS"),
                     F.count_if(v.isNull()).alias("NB_NULLS"),
                 ).alias(c)

@@ -160,3 +160,9 @@ LEFT JOIN clean_reviews r
   ON r.PRODUCT_CATEGORY = p.PRODUCT_CATEGORY AND r.REVIEW_DATE BETWEEN p.START_DATE AND p.END_DATE
 GROUP BY p.PROMOTION_ID, p.PROMOTION_TYPE, p.PRODUCT_CATEGORY, p.REGION, p.START_DATE, p.END_DATE,
          p.DISCOUNT_PERCENTAGE
+
+-- name: clean_purchases
+SELECT purchase_id AS PURCHASE_ID, customer_id AS CUSTOMER_ID, D(purchase_date) AS PURCHASE_DATE,
+       store_id AS STORE_ID, T(product_category) AS PRODUCT_CATEGORY, SN(amount) AS AMOUNT
+FROM customer_purchases
+WHERE purchase_id IS NOT NULL AND SN(amount) > 0

@@ -29,12 +29,10 @@ MART_TABLES = ("VENTES_ENRICHIES", "PROMOTIONS_ACTIVES", "CLIENTS_ENRICHIS")
 
 def missing_sources(spark: SparkSession, landing: str) -> list[str]:
     """Landed files expected but absent under ``landing``."""
-    paths = [r.PATH for r in list_files(spark, landing).select("PATH").collect()]
-
-    def landed(name: str) -> bool:
-        return any(f"/{name}/" in p or p.endswith(f"/{name}") for p in paths)
-
-    return [s.file_name for s in SOURCES.values() if not landed(s.file_name)]
+    names = [s.file_name for s in SOURCES.values()]
+    own = F.filter(F.split("PATH", "/"), lambda part: part.isin(names))
+    landed = {r[0] for r in list_files(spark, landing).select(F.explode(own)).distinct().collect()}
+    return [n for n in names if n not in landed]
 
 
 def load_raw_sources(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
@@ -90,9 +88,5 @@ def refresh_warehouse(
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """A handful of rows of any table, the same ones each time.
-
-    Rows are the first ``n`` in column order; each task keeps only its own
-    first ``n`` before the final merge, so this never sorts the table.
-    """
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).limit(n)
+    """The first ``n`` rows of any table as it is stored; no more is read."""
+    return df.limit(n)

@@ -10,11 +10,9 @@ Three formats arrive:
 * a JSON array of objects, one raw row per element keeping the element's
   text.
 
-CSV and line files are read splittably in parallel.  A JSON array written
-one element per line (``[`` before the first element, ``,`` before the
-others, ``]`` alone on the last line) is also read line by line, in
-parallel; any other layout is read whole per file and split by the JSON
-reader, which suits only modest files.
+CSV and line files are read splittably in parallel, and so is a JSON array with
+one element per line; any other array layout is read whole per file, which
+suits only modest files.
 """
 
 from __future__ import annotations
@@ -74,19 +72,21 @@ def read_raw_lines(spark: SparkSession, path: str, column: str = "raw_line") ->
     return spark.read.text(path).select(F.nullif(F.col("value"), F.lit("")).alias(column))
 
 
-def read_json_array(
-    spark: SparkSession, path: str, column: str = "raw_data", one_element_per_line: bool = True
-) -> DataFrame:
-    """One row per element of a JSON array file, holding the element's text."""
-    if one_element_per_line:
-        v = F.col("value")
-        bracket = F.trim(v).isin("[", "]", "")
-        return spark.read.text(path).where(~bracket).select(
-            F.regexp_replace(v, r"^[\[,]", "").alias(column)
-        )
-    whole = spark.read.text(path, wholetext=True)
-    elements = F.from_json(F.col("value"), ArrayType(StringType()), {"mode": "FAILFAST"})
-    return whole.select(F.explode(elements).alias(column))
+def read_json_array(spark: SparkSession, path: str, column: str = "raw_data") -> DataFrame:
+    """One row per element of a JSON array file of objects, holding the element's text.
+
+    With one whole object on every line, between brackets and commas, the
+    file is read in parallel and each text stays as it is.  Any other layout
+    is read whole by the JSON reader; a malformed array fails the load.
+    """
+    value = F.col("value")
+    lines = spark.read.text(path).select(F.regexp_replace(value, r"^\s*[\[,]|[,\]]\s*$", "").alias(column)).where(F.trim(column) != "")
+    # A line counts as one element only where it makes an array of one.
+    single = F.trim(column).startswith("{") & (F.json_array_length(F.concat(F.lit("["), column, F.lit("]"))) == 1)
+    if lines.where(~F.coalesce(single, F.lit(False))).isEmpty():
+        return lines
+    elements = F.from_json(value, ArrayType(StringType()), {"mode": "FAILFAST"})
+    return spark.read.text(path, wholetext=True).select(F.explode(elements).alias(column))
 
 
 def read_source(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:

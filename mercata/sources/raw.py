@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.sources.specs import SOURCES
+from mercata.sources.specs import PURCHASES, SOURCES
 
 
 def raw_path(root: str, name: str) -> str:
@@ -18,9 +18,5 @@ def raw_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The raw table ``name`` stored under ``root``."""
-    spec = SOURCES[name]
+    spec = PURCHASES if name == PURCHASES.name else SOURCES[name]
     return spark.read.schema(spec.schema).parquet(raw_path(root, name))
-
-
-def read_all_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, root, name) for name in SOURCES}

@@ -67,5 +67,6 @@ SOURCES: dict[str, SourceSpec] = {
     ]
 }
 
-DELIMITED = tuple(n for n, s in SOURCES.items() if s.fmt == "csv")
-JSON_SOURCES = tuple(n for n, s in SOURCES.items() if s.fmt == "json")
+# The loyalty-card export arrives apart from the eleven sources above.
+PURCHASES = SourceSpec("customer_purchases", "csv", (
+    "purchase_id", "customer_id", "purchase_date", "store_id", "product_category", "amount"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(warehouse: str, layer: str, name: str) -> str:
@@ -28,5 +29,14 @@ def write_table(
     return path
 
 
-def read_table(spark: SparkSession, warehouse: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(warehouse, layer, name))
+def read_table(spark: SparkSession, warehouse: str, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The stored table; with its ``schema``, partition columns keep their place and type too."""
+    if schema is None:
+        return spark.read.parquet(table_path(warehouse, layer, name))
+    return spark.read.schema(schema).parquet(table_path(warehouse, layer, name)).select(*schema.names)
+
+
+def replace_table(df: DataFrame, warehouse: str, layer: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the stored table with ``df`` and return what is stored."""
+    write_table(df, warehouse, layer, name, partition_by)
+    return read_table(df.sparkSession, warehouse, layer, name, df.schema)

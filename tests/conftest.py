@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 RAW_TABLES = [
     "financial_transactions", "promotions", "marketing_campaigns", "product_reviews",
     "service_interactions", "shipments", "customer_demographics", "supplier_information",
-    "employee_records", "inventory", "store_locations",
+    "employee_records", "inventory", "store_locations", "customer_purchases",
 ]
 
 

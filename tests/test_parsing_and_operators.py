@@ -193,3 +193,35 @@ def test_ensure_parallelism_spreads_single_split_inputs(spark, root):
     assert spread.count() == one_split.count()
     wide = spark.range(0, 100, 1, 6)
     assert ensure_parallelism(wide, min_partitions=4) is wide
+
+
+def test_numbers_and_dates_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12\n", "12\r\n", "2023-01-02\n")], "a string, b string, d string")
+    assert tuple(df.select(parsing.parse_number("a"), parsing.parse_spaced_number("b"), parsing.parse_date("d"), *parsing.split_timestamp("d")).first()) == (None,) * 5
+
+
+@pytest.mark.parametrize(("value", "number"), [("3", 3.0), ("-2.5", -2.5), ("1e3", 1000.0), ('"12"', 12.0), ('"1e2"', 100.0), ("null", None)])
+def test_json_numbers(spark, value, number):
+    df = spark.createDataFrame([('{"x": %s}' % value,)], "j string")
+    assert df.select(parsing.json_number(F.parse_json("j"), "x")).first()[0] == number
+    assert df.select(parsing.json_number(F.parse_json("j"), "y")).first()[0] is None
+
+
+@pytest.mark.parametrize("value", ["true", '"12d"', '"NaN"', '"Infinity"', '"0x1p3"', "[1]", '{"a": 1}', '""', '"12\\n"'])
+def test_json_values_that_are_no_number_fail(spark, value):
+    df = spark.createDataFrame([('{"x": %s}' % value,)], "j string")
+    with pytest.raises(Exception, match="x is no number"):
+        df.select(parsing.json_number(F.parse_json("j"), "x")).collect()
+
+
+def test_ratios_round_once(spark):
+    rows = [("200.02", "200.01"), ("200.03", "200.01"), ("1.00", "8.00"), ("-1.00", "8.00"), ("2.00", "3.00"), ("0.00", "5.00"), ("1.00", "0.00")]
+    df = spark.createDataFrame(rows, "a string, b string").selectExpr("cast(a as decimal(38,10)) a", "cast(b as decimal(38,10)) b")
+    assert [r[0] for r in df.select(numeric.roi_pct("a", "b")).collect()] == [0.0, 0.01, -87.5, -112.5, -33.33, -100.0, None]
+    assert [r[0] for r in df.select(numeric.r2(numeric.safe_ratio("a", "b"))).collect()] == [1.0, 1.0, 0.13, -0.13, 0.67, 0.0, None]
+
+
+def test_amounts_beyond_the_exact_range_fail_instead_of_vanishing(spark):
+    df = spark.createDataFrame([(5.0,), (2e29,)], "x double")
+    with pytest.raises(Exception, match="cannot be counted exactly"):
+        df.agg(F.sum(numeric.exact("x"))).collect()

@@ -52,9 +52,14 @@ def test_json_array_one_element_per_line(spark, tmp_path):
 def test_json_array_in_any_layout(spark, tmp_path):
     path = tmp_path / "stores.json"
     objects = [{"store_id": "S1", "postal_code": "01144"}, {"store_id": "S2", "employee_count": 4}]
-    path.write_text(json.dumps(objects, indent=2))
-    got = [json.loads(r.raw_data) for r in files.read_json_array(spark, str(path), one_element_per_line=False).collect()]
-    assert got == objects
+    rows = [json.dumps(o) for o in objects]
+    layouts = [json.dumps(objects, indent=2), json.dumps(objects), "[\n" + ",\n".join(rows) + "\n]", "[" + "\n,".join(rows) + "]", "[\n" + ", ".join(rows) + "\n]\n"]
+    for layout in layouts:
+        path.write_text(layout)
+        assert [json.loads(r.raw_data) for r in files.read_json_array(spark, str(path)).collect()] == objects, layout
+    path.write_text('[{"store_id": "S1"}, {"store_id": ]')
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        files.read_json_array(spark, str(path)).collect()
 
 
 def test_list_and_peek(spark, tmp_path):
