@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercata.jobs import common as c
 from mercata.operators.duplicates import keep_first
 from mercata.plans import campaigns as cp
-from mercata.plans import cleaning
+from mercata.plans import churn, cleaning
 from mercata.plans import dashboards as db
 from mercata.plans import marts
 from mercata.plans import operations as op
@@ -388,3 +388,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def store_productivity(spark: SparkSession, root: str) -> DataFrame:
     return op.store_productivity(c.stores(spark, root), c.purchases(spark, root))
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return churn.churn_prediction(c.purchases(spark, root), c.customers(spark, root))
