@@ -28,7 +28,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,8 +230,10 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     kinds = places.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("key", "mark", "first", "span")).alias("at"))
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("surroundings"), F.sum("copies").alias("uses")).filter("uses > 1")
-    # Read twice; kept on the executors' disks, and made again from the anchors where one is lost.
-    shared = kinds.join(anchors, "anchor").select("anchor", "stretch", "copies", "at.*", "surroundings").persist(StorageLevel.DISK_ONLY)
+    # A fraction of the anchors' rows, so it is gathered into as much fewer files.
+    shared = kinds.join(anchors, "anchor").select("anchor", "stretch", "copies", "at.*", "surroundings")
+    files = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    shared = stored(shared.repartition(files), "stretches")
     whole = shared.filter("copies > 1").select("anchor", "stretch", F.lit(0).cast("long").alias("start"), (F.col("span") + length).cast("long").alias("end"))
 
     wanted = shared.filter("surroundings > 1").groupBy("key", "mark").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "first", "span", (F.col("surroundings") > crowded).alias("crowded"))).alias("wanted"))
