@@ -6,6 +6,8 @@ checks the day calendars and weighted aggregates of the Spark jobs.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -26,7 +28,7 @@ def job(name):
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in filter(lambda t: Path(root, f"{t}.parquet").exists(), RAW_TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
