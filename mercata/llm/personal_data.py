@@ -56,7 +56,9 @@ def passes_luhn(number: str) -> bool:
 
 
 def small_parts(text: str) -> bool:
-    return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in re.findall("[0-9]+", text))
+    """Whether no number in it is above 255, however many zeros lead it."""
+    parts = [p.lstrip("0") for p in re.findall("[0-9]+", text)]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
 
 
 def emails(text: str) -> list[tuple[int, int]]:

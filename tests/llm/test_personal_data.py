@@ -33,6 +33,14 @@ def test_rules_equal_their_plain_patterns():
         assert rule_spans(text) == plain_spans(text), text
 
 
+def test_leading_zeros_do_not_count():
+    # Made-up addresses; the second has a number too long to convert as it stands.
+    zeros = "0" * 5000
+    assert rule_spans("1.2.3.004") == [(1, 0, 9)]
+    assert [s for s in rule_spans(f"1.2.3.{zeros}4") if s[0] == 1] == [(1, 0, 5007)]
+    assert not [s for s in rule_spans(f"1.2.3.{zeros}400") if s[0] == 1]
+
+
 def test_gradients_are_those_of_the_likelihood():
     import itertools
 
