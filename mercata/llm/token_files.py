@@ -10,10 +10,13 @@ is looked up with select, without a table of 64-bit offsets.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from string import punctuation
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,13 @@ from mercata.llm.elias_fano import EliasFano, encode
 from mercata.llm.tables import read_table
 from mercata.session import new_folder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
+#: How the vocabulary splits a text into words, single digits and runs of marks.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: A block is closed once it has so many ids.
 BLOCK_IDS = 1 << 20
 #: Pieces of text whose ids a worker remembers.
@@ -55,15 +63,15 @@ BLOCKS = T.StructType([
 class Pieces(dict[str, bytes]):
     """The library's ids of pieces of text, each different piece encoded once."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+        self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, kind
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]  # letters and marks are never merged
+        word = piece.rstrip(punctuation)
+        if word != piece and word.lower().isalpha():
+            ids = self[word] + self[piece[len(word):]]  # letters and marks are never merged
+        elif piece.isascii() and piece.isalpha() and piece.islower():
+            ids = np.array([t.id for t in self.model.tokenize(piece)], dtype=self.kind).tobytes()  # nothing to normalise or split
         else:
             ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype=self.kind).tobytes()
         self[piece] = ids
@@ -73,16 +81,26 @@ class Pieces(dict[str, bytes]):
 class Encoder:
     """The library's ids of whole texts.
 
-    The vocabulary ignores the case of letters and never joins characters
-    across a space or a line feed, so a text's ids are those of its pieces in
-    turn.  A text that may name a special token keeps its case.
+    A vocabulary that ignores the case of letters and splits texts by
+    ``WORD_SPLIT`` never joins characters across a space or a line feed, so a
+    text's ids are those of its pieces in turn.  A text that may name a special
+    token keeps its case.  Any other vocabulary gets its texts whole.
     """
 
     def __init__(self, path: str):
-        self.known = Pieces(path)
-        self.kind = self.known.kind
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        rules = json.loads(self.tokenizer.to_str())
+        normal = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
+        split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        piecewise = normal == ["NFC", "Replace", "Lowercase"] and split.get("pattern") == {"Regex": WORD_SPLIT} and split["behavior"] == "Removed"
+        self.known = Pieces(self.tokenizer, self.kind) if piecewise else None
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
+        if self.known is None:
+            return [np.array(self.tokenizer.encode(t.decode(), add_special_tokens=False).ids, dtype=self.kind).tobytes() for t in texts]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         ids = self.known.__getitem__

@@ -1,3 +1,5 @@
+import os
+import random
 import zlib
 
 import numpy as np
@@ -5,7 +7,7 @@ import pytest
 from llm_cases import SCHEMA, documents, odd_texts
 from mercata.llm import token_files
 from mercata.llm.elias_fano import EliasFano, encode
-from mercata.llm.token_files import read_token_files, vocabulary_path, write_token_files
+from mercata.llm.token_files import Encoder, read_token_files, vocabulary_path, write_token_files
 
 
 @pytest.mark.parametrize("block", [1 << 20, 500])
@@ -24,6 +26,17 @@ def test_round_trip_equals_the_library(spark, tmp_path, monkeypatch, block):
         start += len(ids)
 
 
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_the_library_on_random_mixtures(vocabulary):
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    rng = random.Random(3)
+    # Made up for the test: letters, marks and spaces that normalising or splitting treats specially.
+    parts = ["a", "B", "the", "é", "e\u0301", "\u0338", "<", "<|", "endoftext", "|>", "'s", "'", " ", "\n", "\t", "\xa0", "\u0130", "ß", "Σ", "\u212a", "1", "½", ".", "!!", "中", "\x00", "\u200d"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder([t.encode() for t in texts]), strict=True):
+        assert np.frombuffer(ids, encoder.kind).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_rows_without_id_and_repeated_ids(spark, tmp_path):
     rows = [(None, "x"), (3, "b"), (3, "a a"), (1, None)]
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "ids"), vocabulary_path())
