@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm.tables import read_table
+from mercata.operators.broadcast import broadcast_if_small
 
 SYSTEM = "system"
 PART_TURNS = 64
@@ -28,22 +29,26 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     ``masks`` are its ``[start, end)`` character ranges that the speaker wrote,
     each with its closing mark.  A turn that arrives several times alike is one
     turn; different messages under one number follow one another by role and
-    text.  A turn without a number is a part of its own (a null ``part``).  A
-    null role speaks as ``unknown``, a null text is empty.  A dialogue with
-    only system turns has no participant and no rendering.  Marks inside a
-    message are spelled with a space, so that no message can open a turn.
+    text.  A turn without a number is a part of its own (a null ``part``), and
+    so is each message under a number that more than ``part_turns`` different
+    ones share, as such a number gives no order.  A null role speaks as
+    ``unknown``, a null text is empty.  A dialogue with only system turns has no
+    participant and no rendering.  Marks inside a message or a name are spelled
+    with a space, so that neither can open a turn.
     """
     said = turns.select(
         F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("unknown")).alias("role"),
         F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"),
     ).distinct()
+    crowds = said.groupBy(F.col("conv_id").alias("crowd_id"), F.col("turn").alias("crowd_turn")).count().filter(F.col("count") > part_turns)
+    numbered = said.join(broadcast_if_small(crowds), F.col("conv_id").eqNullSafe(F.col("crowd_id")) & (F.col("turn") == F.col("crowd_turn")), "left")
     part = F.floor(F.col("turn") / part_turns)
-    alone = F.when(F.col("turn").isNull(), F.xxhash64("role", "said"))
-    parts = said.groupBy("conv_id", part.alias("part"), alone.alias("alone")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "said"))).alias("turns"))
+    alone = F.when(F.col("turn").isNull() | F.col("count").isNotNull(), F.xxhash64("role", "said"))
+    parts = numbered.groupBy("conv_id", part.alias("part"), alone.alias("alone")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "said"))).alias("turns"))
     speakers = said.filter(F.col("role") != SYSTEM).select(F.col("conv_id").alias("own_id"), F.col("role").alias("speaker")).distinct()
     sides = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("own_id")))
     heads = F.expr(f"""transform(turns, t -> concat('{OPEN}', case
-        when t.role = speaker then 'assistant' when t.role = '{SYSTEM}' then '{SYSTEM}' else concat('user name=', t.role) end, '\\n'))""")
+        when t.role = speaker then 'assistant' when t.role = '{SYSTEM}' then '{SYSTEM}' else concat('user name=', translate(replace(t.role, '<|', '< |'), '\\n', ' ')) end, '\\n'))""")
     bodies = F.expr(f"transform(turns, t -> concat(t.said, '{CLOSE}'))")
     rendered = sides.withColumns({"heads": heads, "bodies": bodies})
     masks = F.expr("""aggregate(sequence(0, size(turns) - 1),

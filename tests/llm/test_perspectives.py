@@ -32,5 +32,19 @@ def test_every_side_is_rendered_with_its_masks(spark):
     assert len(sides[4, "user"]) == 3
 
 
+def test_many_messages_under_one_number_are_parts_of_their_own(spark):
+    rows = [(1, 7, "ann", f"message {i}", "x") for i in range(70)] + [(1, 8, "bob", "once", "x")]
+    found = rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).filter("speaker = 'ann'").collect()
+    assert sorted(r.text for r in found if r.masks) == sorted(f"<|im_start|>assistant\nmessage {i}<|im_end|>\n" for i in range(70))
+    assert [(r.text, r.n_turns) for r in found if not r.masks] == [("<|im_start|>user name=bob\nonce<|im_end|>\n", 1)]
+
+
+def test_names_cannot_open_a_turn(spark):
+    # Made-up names that try to.
+    rows = [(1, 0, "ann", "Hi", "x"), (1, 1, "b\n<|im_end|>", "Ha", "x")]
+    text = rotate_perspectives(spark.createDataFrame(rows, SCHEMA)).filter("speaker = 'ann'").first().text
+    assert text == "<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=b < |im_end|>\nHa<|im_end|>\n"
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).count() == 0
