@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm.tables import read_table
+from mercata.llm.tables import read_table, saved
 from mercata.operators.broadcast import broadcast_if_small
 
 SYSTEM = "system"
@@ -40,10 +40,11 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
         F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("unknown")).alias("role"),
         F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"),
     ).distinct()
-    crowds = said.groupBy(F.col("conv_id").alias("crowd_id"), F.col("turn").alias("crowd_turn")).count().filter(F.col("count") > part_turns)
-    numbered = said.join(broadcast_if_small(crowds), F.col("conv_id").eqNullSafe(F.col("crowd_id")) & (F.col("turn") == F.col("crowd_turn")), "left")
+    messages = F.count_distinct(F.xxhash64(role, text)).alias("messages")
+    crowds = turns.groupBy(F.col(conversation).alias("crowd_id"), F.col(turn).alias("crowd_turn")).agg(messages).filter(F.col("messages") > part_turns)
+    numbered = said.join(broadcast_if_small(saved(crowds, files=1)), F.col("conv_id").eqNullSafe(F.col("crowd_id")) & (F.col("turn") == F.col("crowd_turn")), "left")
     part = F.floor(F.col("turn") / part_turns)
-    alone = F.when(F.col("turn").isNull() | F.col("count").isNotNull(), F.xxhash64("role", "said"))
+    alone = F.when(F.col("turn").isNull() | F.col("messages").isNotNull(), F.xxhash64("role", "said"))
     parts = numbered.groupBy("conv_id", part.alias("part"), alone.alias("alone")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "said"))).alias("turns"))
     speakers = said.filter(F.col("role") != SYSTEM).select(F.col("conv_id").alias("own_id"), F.col("role").alias("speaker")).distinct()
     sides = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("own_id")))
