@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from mercata.llm.batches import map_texts
 from mercata.llm.components import components
 from mercata.llm.simhash_bits import fingerprints
-from mercata.llm.tables import numbered, read_table, saved, with_picks
+from mercata.llm.tables import numbered, read_table, saved, with_row_ids
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -116,12 +116,15 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate component: that with the smallest ``doc_id``.
+    """One row of each near-duplicate component: that with the smallest ``doc_id``.
 
-    Of rows that share this ``doc_id`` one stays; rows without a ``doc_id``
-    stay only if no other row of their component has one.
+    A row without a ``doc_id`` is chosen only if no row of its component has
+    one.  Rows of different components all have their own, also where they
+    share a ``doc_id`` or lack one.
     """
     plain, (key, text) = numbered(docs, "doc_id", "text")
-    groups = near_duplicate_groups(plain, key, text)
-    kept = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias("pick_key")).agg(F.count("*").alias("rows"))
-    return with_picks(plain, key, kept).select(plain.columns).toDF(*docs.columns)
+    rows = with_row_ids(plain, "near-duplicates")
+    rank = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), "row")
+    groups = near_duplicate_groups(rows.select(rank.alias("rank"), text), "rank", text)
+    kept = groups.filter("rank = component_id").select("rank.row")
+    return rows.join(kept, "row", "left_semi").select(plain.columns).toDF(*docs.columns)

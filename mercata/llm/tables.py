@@ -42,6 +42,15 @@ def numbered(docs: DataFrame, *names: str) -> tuple[DataFrame, list[str]]:
     return docs.toDF(*plain), [plain[docs.columns.index(n)] for n in names]
 
 
+def with_row_ids(docs: DataFrame, purpose: str) -> DataFrame:
+    """``docs``, stored, with a number ``row`` that no two rows share.
+
+    Documents may lack an id or share one; a stored number names a single row
+    and stays the same however often the table is read.
+    """
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), purpose)
+
+
 def with_picks(docs: DataFrame, key: str, picks: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is a ``pick_key``, with the other columns of ``picks``.
 

@@ -65,5 +65,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
 
 
+def test_different_texts_stay_without_or_with_equal_ids(spark):
+    texts = [prose(i, 60, 5000) for i in range(6)]
+    ids = [None, None, None, 7, 7, 8]
+    copies = [(None, texts[3]), (9, texts[0]), (7, texts[5]), (None, texts[1])]
+    rows = [(i, t, "en", "s", len(t)) for i, t in [*zip(ids, texts), *copies]]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
+    wanted = [(9, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[5])]
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted((t, i) for i, t in wanted)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
