@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercata.llm.tables import numbered, read_table, saved, with_picks
+from mercata.llm.tables import numbered, read_table, saved, with_row_ids
 from mercata.operators.broadcast import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -82,11 +82,15 @@ def apportion(units: DataFrame, group: list[str], claim: str, seats: str, order:
 
 
 def mixed_pieces(sizes: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """``key``, ``size``, ``source_size``, ``target`` and ``pieces`` for rows ``(key, source, size)``.
+    """The rows ``(key, source, size)`` with ``source_size``, ``target`` and ``pieces``.
 
     ``pieces`` lists the ``[start, end)`` word ranges of the row that the mix
-    takes, a range for every time.  Equal inputs give equal mixes.
+    takes, a range for every time.  Equal inputs give equal mixes.  Where rows
+    share a key or have none, a column ``content`` (a hash of the text) deals
+    them out and orders them; further columns only settle ties.
     """
+    content = [c for c in sizes.columns if c == "content"]
+    ties = [*content, *(c for c in sizes.columns if c not in ("key", "source", "content"))]
     totals = saved(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), files=1)
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(w) for w in WEIGHTS]), (number % len(WEIGHTS) + 1).cast("int"))
@@ -97,7 +101,7 @@ def mixed_pieces(sizes: DataFrame, block_words: int = BLOCK_WORDS, seed: int = S
     sources = saved(sources.select(F.col("source").alias("own_source"), "source_size", "target", "source_quota", shards.alias("shards")), files=1)
 
     dealt = sizes.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("own_source")))
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key", "size"), "shards"))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "key", "size", *content), "shards"))
     cells = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_quota").alias("source_quota"))
     cells = apportion(cells, ["source"], "shard_size", "source_quota", ["shard"])
     blocks = F.ceil(F.col("shard_size") / block_words)
@@ -108,18 +112,20 @@ def mixed_pieces(sizes: DataFrame, block_words: int = BLOCK_WORDS, seed: int = S
         (F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), blocks) * block_words).alias("run_start"),
         (quota % blocks * block_words).alias("run_words"), (blocks * block_words).alias("round_words"),
     )
-    shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "key"), "key", "size").rowsBetween(Window.unboundedPreceding, 0)
+    shuffled = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "key"), "key", *ties).rowsBetween(Window.unboundedPreceding, 0)
     placed = dealt.withColumn("end", F.sum("size").over(shuffled)).withColumn("start", F.col("end") - F.col("size"))
     placed = placed.join(cells, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("shard") == F.col("cell_shard")), "left")
     pieces = F.expr("""filter(concat(
         array_repeat(named_struct('start', 0L, 'end', size), int(coalesce(rounds, 0))),
         transform(array(run_start, run_start - round_words), r -> named_struct(
             'start', greatest(r, start) - start, 'end', least(r + run_words, end) - start))), p -> p.start < p.end)""")
-    return placed.select("key", "source", "size", "source_size", "target", pieces.alias("pieces"))
+    return placed.select(*sizes.columns, "source_size", "target", pieces.alias("pieces"))
 
 
-def _sized(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
-    return saved(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
+def _sized(docs: DataFrame, key: str, source: str, text: str, *more: str) -> DataFrame:
+    return saved(docs.select(
+        F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.xxhash64(text).alias("content"), *more,
+    ))
 
 
 def mixing_report(spark: SparkSession, root: str) -> DataFrame:
@@ -133,15 +139,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The mix itself: a row for every time a document is taken, with the words taken.
 
     Most documents are taken whole or not at all; only the ends of a shard's
-    run cut one.  ``n_chars``, where there is one, follows the text.  Rows that
-    share a ``doc_id`` count as copies of one text.
+    run cut one.  ``n_chars``, where there is one, follows the text.  Every row
+    counts by itself, also where rows share a ``doc_id`` or have none.
     """
     plain, (key, source, text) = numbered(docs, "doc_id", "source", "text")
-    mix = mixed_pieces(_sized(plain, key, source, text)).filter("size(pieces) > 0")
-    mix = mix.groupBy(F.col("key").alias("pick_key")).agg(F.count("*").alias("rows"), F.first("size").alias("pick_size"), F.flatten(F.collect_list("pieces")).alias("pieces"))
-    rows = with_picks(plain, key, mix).withColumn("piece", F.explode("pieces"))
+    whole = with_row_ids(plain, "mixing")
+    mix = mixed_pieces(_sized(whole, key, source, text, "row")).filter("size(pieces) > 0")
+    rows = whole.join(mix.select("row", "size", "pieces"), "row").withColumn("piece", F.explode("pieces"))
     words = f"regexp_extract_all({text}, r'[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0)"
-    part = F.expr(f"if(piece.end - piece.start = pick_size, {text}, array_join(slice({words}, int(piece.start) + 1, int(piece.end - piece.start)), ''))")
+    part = F.expr(f"if(piece.end - piece.start = size, {text}, array_join(slice({words}, int(piece.start) + 1, int(piece.end - piece.start)), ''))")
     rows = rows.withColumn(text, part)
     if "n_chars" in docs.columns:
         rows = rows.withColumn(plain.columns[docs.columns.index("n_chars")], F.char_length(text).cast("long"))

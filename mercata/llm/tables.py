@@ -49,15 +49,3 @@ def with_row_ids(docs: DataFrame, purpose: str) -> DataFrame:
     and stays the same however often the table is read.
     """
     return stored(docs.withColumn("row", F.monotonically_increasing_id()), purpose)
-
-
-def with_picks(docs: DataFrame, key: str, picks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is a ``pick_key``, with the other columns of ``picks``.
-
-    ``picks`` has one row per ``pick_key`` and counts in ``rows`` the documents
-    behind it; where they are several, one of them stands for all.
-    """
-    chosen = docs.join(picks, F.col(key).eqNullSafe(F.col("pick_key")))
-    if docs.groupBy(key).count().filter("count > 1").isEmpty():
-        return chosen
-    return chosen.filter("rows = 1").union(chosen.filter("rows > 1").dropDuplicates([key]))

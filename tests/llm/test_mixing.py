@@ -70,6 +70,22 @@ def test_mix_holds_the_words_taken(spark):
     assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in mix)
 
 
+def test_rows_without_or_with_equal_ids_are_taken_as_they_are(spark):
+    texts = [" ".join(f"t{i}w{j}" for j in range(20 + 7 * i)) for i in range(40)]
+    rows = [(None if i % 2 else 5, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mix = mix_sources(spark, docs.repartition(3), "").collect()
+    # One source fills 1.5 times its words: every text is there, and none more than twice.
+    taken = defaultdict(list)
+    for r in mix:
+        number = int(r.text.split("w")[0].strip()[1:])
+        assert r.text in texts[number] and r.doc_id == rows[number][0]
+        taken[number].append(len(r.text.split()))
+    assert all(max(taken[i]) == 20 + 7 * i and sum(taken[i]) <= 2 * (20 + 7 * i) for i in range(40))
+    assert abs(sum(map(sum, taken.values())) - 1.5 * sum(20 + 7 * i for i in range(40))) <= 32
+    assert sorted(mix_sources(spark, docs.repartition(5), "").collect(), key=str) == sorted(mix, key=str)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50)])
     mix = mix_sources(spark, docs.union(docs), "").collect()
