@@ -8,6 +8,9 @@ rarest words (prefix filter), must be long enough (length filter), and must
 still be able to reach the threshold behind the first common word (positional
 filter).  What passes is compared in full, so every match is found.
 
+Notices of sibling licences differ in a word or two, so a notice also names
+words without which it does not match, however much else is shared.
+
 Phrases are templates of which a block must contain every word; their places
 are then the runs where the words follow one another.
 """
@@ -38,6 +41,12 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under a creative commons attribution sharealike license": "cc-by-sa",
 }
+#: What sets a licence apart, by label: of every group, one spelling must stand in the block.
+MARKS = {
+    "gpl-3": [["version 3", "license 3", "v3"]],
+    "cc-by-nc": [["nc", "noncommercial", "non commercial"]],
+    "cc-by-sa": [["sharealike", "share alike", "sa"]],
+}
 CONTAINMENT = 0.8
 BLOCK_WORDS = 64
 #: What stands between words of lower-case letters, digits and characters beyond ASCII.
@@ -67,6 +76,7 @@ def template_table(spark: SparkSession, phrases: dict[str, str], notices: dict[s
                 rows.append(F.struct(
                     F.lit(token).alias("token"), F.lit(place).alias("place"), F.lit(needed).alias("needed"), F.lit(kind).alias("is_phrase"), F.lit(label).alias("label"),
                     F.expr(_strings(tokens)).alias("tokens"), F.expr(_strings(text.split())).alias("phrase"),
+                    F.expr(f"cast(array({', '.join(_strings([f' {m} ' for m in group]) for group in ([] if kind else MARKS.get(label, [])))}) as array<array<string>>)").alias("marks"),
                 ))
     return spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select("t.*")
 
@@ -105,7 +115,8 @@ def scan_licenses(
     enough = (F.col("n_distinct") >= F.col("needed")) & (F.least(F.size("tokens") - F.col("place"), F.size("known") - F.col("at")) + F.least("place", "at") >= F.col("needed"))
     share = F.size(F.array_intersect("tokens", "known"))
     places = F.expr(f"if(is_phrase, filter(sequence(0, {BLOCK_WORDS - 1}), i -> slice(words, i + 1, size(phrase)) = phrase), array())")
-    matches = pairs.filter(enough).withColumn("shared", share).filter("shared >= needed").select(
+    marked = F.expr("forall(marks, m -> exists(m, s -> contains(concat(' ', array_join(words, ' '), ' '), s)))")
+    matches = pairs.filter(enough).withColumn("shared", share).filter("shared >= needed").filter(marked).select(
         "row", "start", "is_phrase", "label", "phrase", F.transform(places, lambda i: i + F.col("start")).alias("places"), (F.col("shared") / F.size("tokens")).alias("share"),
     ).filter("not is_phrase or size(places) > 0").distinct()
     found = matches.groupBy("row").agg(

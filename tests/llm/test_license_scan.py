@@ -39,6 +39,19 @@ def test_scan_equals_comparing_every_block(spark):
         assert found[i][:-1] == wanted[:-1] and abs(found[i][-1] - wanted[-1]) < 1e-9, text
 
 
+def test_sibling_licences_are_told_apart(spark):
+    wanted = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "This program is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 2. It has 3 parts.": "gpl",
+        "This program is licensed under the GNU General Public License, version 3": "gpl,gpl-3",
+        "This work is licensed under the GNU General Public License v3": "gpl,gpl-3",
+        "Licensed under a Creative Commons Attribution license": "", "Licensed under a Creative Commons Attribution-ShareAlike license": "cc-by-sa",
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(wanted))).collect()}
+    assert [found[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["mit license"])
     assert [r.n_base for r in scan_licenses(docs.union(docs)).collect()] == [1, 1]
