@@ -8,6 +8,8 @@ each character takes its tag from the window in whose middle it stands, so
 that spans come out whole across windows.
 
 Every kind holds a digit or an ``@``: windows without either are not read.
+The ends of a long e-mail address can lie there; an address that the tagger
+finds at its ``@`` therefore takes in all characters that belong to it.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
+#: What an address found by the tagger goes on with, to the left and to the right.
+NAME_CHARACTER = re.compile(r"[\w.%+-]")
+DOMAIN_REST = re.compile(r"[\w-]*(?:\.[\w-]+)*")
 
 Span = tuple[int, int, int]
 
@@ -145,6 +150,22 @@ def plausible(kind: int, text: str) -> bool:
     return 10 <= len(number) <= 15 and bool(re.fullmatch(r"[(+]?[0-9][0-9 ()./-]*[0-9]", text))
 
 
+def whole_addresses(text: str, spans: list[Span]) -> list[Span]:
+    """The plausible ``spans``, each e-mail address drawn out to its ends; what it then covers goes."""
+    found: list[Span] = []
+    for kind, start, end in spans:
+        free = found[-1][2] if found else 0
+        if start < free:
+            continue
+        if kind == 0 and "@" in text[start:end]:
+            while start > free and NAME_CHARACTER.match(text[start - 1]):
+                start -= 1
+            end = DOMAIN_REST.match(text, end).end()
+        if plausible(kind, text[start:end]):
+            found.append((kind, start, end))
+    return found
+
+
 def made_up(rng: random.Random) -> tuple[int | None, str]:
     """A kind and a spelling of it that the rules miss, or None and a number of another sort."""
     some = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
@@ -234,7 +255,7 @@ def learned_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         if own.any():
             tags = np.zeros(len(texts[i]) + STEP, dtype=np.int64)
             tags[(starts[:, None] + np.arange(STEP)).ravel()] = own.ravel()
-            found[i] = [s for s in tagged_spans(tags[:len(texts[i])]) if plausible(s[0], texts[i][s[1]:s[2]])]
+            found[i] = whole_addresses(texts[i], tagged_spans(tags[:len(texts[i])]))
     return found
 
 

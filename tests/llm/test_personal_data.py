@@ -84,6 +84,20 @@ def test_tagger_finds_held_out_spellings():
     assert right >= 360 and wrong <= 12, (right, wrong)
 
 
+def test_long_addresses_are_whole_wherever_they_stand():
+    # Made-up addresses among words without digits, so that only the windows around the @ are read.
+    words = lambda *a: prose(*a).translate(str.maketrans("0123456789", "ghijklmnop"))
+    tagger = Tagger(SYMBOLS, 2 * len(KINDS) + 1).fit(*training_set([words(i, 100, 3000) for i in range(40)]))
+    for address in (
+        "anna.smith @ physics.university.example.org", "christopher.johnson @ example.org",
+        "maximiliane.von.hohenstein-waldenburg @ mail.example.com", "bob @ mail.department-of-physics.university.example.org",
+    ):
+        for offset in range(32):
+            left = words(77, 30, 3000)[:40 + offset] + " "
+            found = learned_spans([left + address + " " + words(78, 12, 3000)], tagger)[0]
+            assert found == [(0, len(left), len(left) + len(address))], (address, offset)
+
+
 def test_results_hold_all_rule_spans(spark):
     texts = odd_texts() + SPELLED
     docs = documents(spark, texts)
