@@ -18,7 +18,8 @@ from os.path import commonprefix
 
 #: A way to read the bytes so far: tokens not yet given out, the last whole token (-1: none), the bytes after it.
 Way = tuple[tuple[int, ...], int, bytes]
-MAX_STATES = 200_000
+#: States kept at once, about 150 MB.
+MAX_STATES = 100_000
 NEVER = 1 << 62
 
 
@@ -87,6 +88,8 @@ class Merges:
 class State(dict[int, "tuple[State, tuple[int, ...]]"]):
     """A state of the transducer: maps the next byte to the state after it and the tokens then certain."""
 
+    __slots__ = ("transducer", "ways", "rest")
+
     def __init__(self, transducer: Transducer, ways: tuple[Way, ...]):
         self.transducer, self.ways = transducer, ways
         self.rest = ways[-1][0]  # what is left to give out if the bytes end here

@@ -29,7 +29,7 @@ SPLIT = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Different matches of the pattern whose ids a worker remembers.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 200_000
 
 IDS = T.StructType([T.StructField("ids", T.BinaryType())])
 TEXT = T.StructType([T.StructField("text", T.StringType())])
@@ -51,14 +51,17 @@ class Pieces(dict[str, bytes]):
         return found
 
 
+_ranks = cache(load_ranks)
+
+
 @cache
 def _pieces(path: str) -> Pieces:
-    return Pieces(load_ranks(path))
+    return Pieces(_ranks(path))
 
 
 @cache
 def _decoder(path: str) -> Decoder:
-    return Decoder(load_ranks(path))
+    return Decoder(_ranks(path))
 
 
 def _encode(texts: list[bytes], path: str, split: str) -> list:
@@ -72,6 +75,11 @@ def _decode(rows: list[bytes], path: str) -> list:
     return [["".join(_decoder(path).read(np.frombuffer(row, dtype="<u4").tolist())) for row in rows]]
 
 
+def _round_trip(texts: list[bytes], path: str, split: str) -> list:
+    (ids,) = _encode(texts, path, split)
+    return [ids, *_decode(ids, path)]
+
+
 def encode_texts(docs: DataFrame, ranks: str, keep: list[str], text: str = "text", split: str = SPLIT) -> DataFrame:
     """The columns ``keep`` of every document beside the ``ids`` of its text; ``ranks`` is the vocabulary file."""
     return map_texts(docs, partial(_encode, path=ranks, split=split), IDS, keep, text)
@@ -85,11 +93,13 @@ def decode_ids(rows: DataFrame, ranks: str, keep: list[str], ids: str = "ids") -
 def round_trip_report(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Number and checksum of every document's token ids, and a checksum of the text decoded from them.
 
+    Encoding and decoding share one Python process, so that a core keeps the vocabulary's states once.
     ``vocabulary`` is the folder of the vocabulary file, by default the one that TOKENIZER_DIR names.
     """
     ranks = os.path.join(vocabulary or os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = encode_texts(read_table(spark, root, "documents"), ranks, ["doc_id"])
-    return decode_ids(encoded, ranks, ["doc_id", "ids"]).select(
+    docs = read_table(spark, root, "documents")
+    both = map_texts(docs, partial(_round_trip, path=ranks, split=SPLIT), T.StructType([*IDS, *TEXT]), ["doc_id"])
+    return both.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
