@@ -18,8 +18,8 @@ from os.path import commonprefix
 
 #: A way to read the bytes so far: tokens not yet given out, the last whole token (-1: none), the bytes after it.
 Way = tuple[tuple[int, ...], int, bytes]
-#: States kept at once, about 150 MB.
-MAX_STATES = 100_000
+#: States kept at once, about 400 MB.
+MAX_STATES = 300_000
 NEVER = 1 << 62
 
 
@@ -144,29 +144,42 @@ class Transducer:
         yield state.rest
 
 
-class Decoder(dict[tuple[bytes, int], tuple[str, bytes]]):
-    """Text of a stream of tokens, whose borders may cut characters.
+class Character(dict[int, "tuple[str, Character]"]):
+    """A character cut by the border of a token: maps the next token to the text then complete and what is cut next.
 
-    Maps the unfinished character so far and the next token to the text that is
-    now complete and what is left unfinished.  Each such step is taken once by
-    an incremental UTF-8 decoder.  Bytes that cannot be UTF-8 become U+FFFD.
+    Each step is taken once by an incremental UTF-8 decoder, then remembered.
     """
 
+    __slots__ = ("decoder", "begun")
+
+    def __init__(self, decoder: Decoder, begun: bytes):
+        self.decoder, self.begun = decoder, begun
+
+    def __missing__(self, token: int) -> tuple[str, Character]:
+        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        text = machine.decode(self.begun + self.decoder.tokens[token])
+        self[token] = text, self.decoder.cut(machine.getstate()[0])
+        return self[token]
+
+
+class Decoder:
+    """Text of a stream of tokens; bytes that cannot be UTF-8 become U+FFFD."""
+
     def __init__(self, ranks: dict[bytes, int]):
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.characters: dict[bytes, Character] = {}
 
-    def __missing__(self, step: tuple[bytes, int]) -> tuple[str, bytes]:
-        unfinished, token = step
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        text = machine.decode(unfinished + self.tokens[token])
-        self[step] = text, machine.getstate()[0]
-        return self[step]
+    def cut(self, begun: bytes) -> Character:
+        """The state after the bytes ``begun`` of an unfinished character (none: between characters)."""
+        if begun not in self.characters:
+            self.characters[begun] = Character(self, begun)
+        return self.characters[begun]
 
     def read(self, ids: Iterable[int]) -> Iterator[str]:
         """The text of ``ids``, token by token."""
-        unfinished = b""
+        character = self.cut(b"")
         for token in ids:
-            text, unfinished = self[unfinished, token]
+            text, character = character[token]
             yield text
-        if unfinished:
-            yield unfinished.decode(errors="replace")
+        if character.begun:
+            yield character.begun.decode(errors="replace")
