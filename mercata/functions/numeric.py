@@ -83,6 +83,16 @@ def roi_pct(revenue: Column | str, budget: Column | str) -> Column:
 
 
 def cost_per_acquisition(budget: Column | str, reach: Column | str, rate: Column | str) -> Column:
-    """r2(budget / (reach x rate)) when that product is positive, else NULL."""
-    denom = exact(reach) * exact(rate)
-    return F.when(denom > 0, r2(safe_ratio(exact(budget), denom)))
+    """r2(budget / (reach x rate)) when that product is positive, else NULL.
+
+    The product of a whole reach and a rate keeps all ten decimals.  A reach
+    with decimals of its own leaves room for six.
+    """
+    people, share = exact(reach), exact(rate)
+    whole = people.try_cast(DecimalType(18, 0))
+    fine = F.when(whole == people, whole * share.try_cast(DecimalType(19, 10)))
+
+    def per(buyers: Column) -> Column:
+        return F.when(buyers > 0, r2(safe_ratio(exact(budget), buyers)))
+
+    return F.when(fine.isNotNull(), per(fine)).otherwise(per(people * share))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.jobs import common as c
-from mercata.jobs.reports import promotion_kpis, sales_fact
+from mercata.jobs.reports import promotion_mart, sales_fact
 from mercata.operators import duplicates as dup
 from mercata.operators.relational import count_rows, union_all
 from mercata.plans import ledger, quality, segments
@@ -46,7 +46,7 @@ def mart_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the three marts, without building the sales mart.
 
     The sales mart count is the sum of the weighted fact's multiplicities;
-    the customer mart keeps one row per clean customer.
+    the customer mart keeps one row per clean customer.  Stored marts stay as they are.
     """
     sales_rows = sales_fact(spark, root).agg(
         F.coalesce(F.sum("MART_ROWS"), F.lit(0)).cast("long").alias("NB_ROWS")
@@ -54,7 +54,7 @@ def mart_counts(spark: SparkSession, root: str) -> DataFrame:
     return union_all(
         [
             sales_rows.select(F.lit("VENTES_ENRICHIES").alias("TABLE_NAME"), "NB_ROWS"),
-            count_rows(promotion_kpis(spark, root), TABLE_NAME="PROMOTIONS_ACTIVES"),
+            count_rows(promotion_mart(spark, root), TABLE_NAME="PROMOTIONS_ACTIVES"),
             count_rows(c.customers(spark, root), TABLE_NAME="CLIENTS_ENRICHIS"),
         ]
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercata.jobs import common as c
 from mercata.operators.duplicates import keep_first
 from mercata.plans import campaigns as cp
-from mercata.plans import churn, cleaning
+from mercata.plans import activity, baskets, calendar, churn, cleaning, credit, service
 from mercata.plans import dashboards as db
 from mercata.plans import marts
 from mercata.plans import operations as op
@@ -392,3 +392,35 @@ def store_productivity(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     return churn.churn_prediction(c.purchases(spark, root), c.customers(spark, root))
+
+
+def campaign_credit(spark: SparkSession, root: str) -> DataFrame:
+    return credit.campaign_credit(c.transactions(spark, root), c.campaigns(spark, root))
+
+
+def purchase_basket_categories(spark: SparkSession, root: str, min_support: float = 0.001) -> DataFrame:
+    return baskets.purchase_basket_categories(c.purchases(spark, root), min_support)
+
+
+def last_campaign_before_purchase(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.last_campaign_before_purchase(c.purchases(spark, root), c.customers(spark, root), c.campaigns(spark, root))
+
+
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of customers per region and day, and answer from these."""
+    summaries = activity.daily_customers(c.purchases(spark, root), c.customers(spark, root))
+    return activity.active_customers(c.stored(summaries, root, ANALYTICS, "CLIENTS_PAR_JOUR"))
+
+
+def staff_renewal_vs_satisfaction(spark: SparkSession, root: str) -> DataFrame:
+    return service.staff_renewal_vs_satisfaction(c.clean(spark, root, "employee_records"), c.service(spark, root))
+
+
+def review_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return service.review_complaint_words(c.reviews(spark, root))
+
+
+def sales_calendar(spark: SparkSession, root: str, start: str = "2021-01-01", end: str = "2024-12-31") -> DataFrame:
+    """The time dimension, written to the warehouse in place of the old one."""
+    days = calendar.sales_calendar(c.transactions(spark, root), c.promotions(spark, root), c.campaigns(spark, root), start, end)
+    return c.stored(days, root, ANALYTICS, "CALENDRIER")

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import pytest
 
-from mercata.jobs import quality, reports
+from mercata.functions.numeric import cost_per_acquisition
+from mercata.jobs import common, quality, reports
 from mercata.plans import marts
+from mercata.sources.tables import read_table
 
 TX = ["transaction_id", "transaction_date", "transaction_type", "amount", "payment_method", "entity",
       "region", "account_code"]
@@ -197,3 +199,19 @@ def test_customer_mart_edges(spark):
     assert (out["C1"].NB_INTERACTIONS, out["C1"].AVG_SATISFACTION, out["C1"].SEGMENT_SATISFACTION) == (1, 4.0, "SATISFAIT")
     assert (out["C1"].NB_RESOLVED, out["C1"].NB_ESCALATED, out["C1"].NB_FOLLOW_UP) == (1, 1, 1)
     assert out["C3"].NB_INTERACTIONS is None and out["C3"].SEGMENT_SATISFACTION == "INCONNU"
+
+
+@pytest.mark.parametrize(("budget", "reach", "rate", "expected"), [
+    (100000.0, 7.0, 0.1234567, 115714.37), (100.0, 1.0, 0.0000004, 250000000.0), (10.0, 2.5, 0.5, 8.0), (10.0, 0.0, 0.5, None), (10.0, None, 0.5, None),
+])
+def test_cost_per_acquisition_keeps_all_decimals_of_the_rate(spark, budget, reach, rate, expected):
+    row = spark.createDataFrame([(budget, reach, rate)], "b double, r double, c double")
+    assert row.select(cost_per_acquisition("b", "r", "c")).first()[0] == expected
+
+
+def test_counting_the_marts_leaves_the_stored_ones(spark, scenario):
+    before = reports.promotion_kpis(spark, scenario, as_of="2024-01-12").select("PROMOTION_ID", "IS_ACTIVE").collect()
+    quality.mart_counts(spark, scenario).collect()
+    stored = read_table(spark, common.warehouse_folder(spark, scenario), "ANALYTICS", "PROMOTIONS_ACTIVES")
+    assert sorted(stored.select("PROMOTION_ID", "IS_ACTIVE").collect()) == sorted(before)
+    assert any(r.IS_ACTIVE for r in before)
