@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.sources.specs import PURCHASES, SOURCES
+from mercata.sources.specs import source_spec
 
 
 def raw_path(root: str, name: str) -> str:
@@ -18,5 +18,4 @@ def raw_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The raw table ``name`` stored under ``root``."""
-    spec = PURCHASES if name == PURCHASES.name else SOURCES[name]
-    return spark.read.schema(spec.schema).parquet(raw_path(root, name))
+    return spark.read.schema(source_spec(name).schema).parquet(raw_path(root, name))

@@ -70,3 +70,8 @@ SOURCES: dict[str, SourceSpec] = {
 # The loyalty-card export arrives apart from the eleven sources above.
 PURCHASES = SourceSpec("customer_purchases", "csv", (
     "purchase_id", "customer_id", "purchase_date", "store_id", "product_category", "amount"))
+
+
+def source_spec(name: str) -> SourceSpec:
+    """The specification of raw table ``name``."""
+    return PURCHASES if name == PURCHASES.name else SOURCES[name]
