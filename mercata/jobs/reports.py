@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercata.jobs import common as c
 from mercata.operators.duplicates import keep_first
 from mercata.plans import campaigns as cp
-from mercata.plans import activity, baskets, calendar, churn, cleaning, credit, service
+from mercata.plans import activity, baskets, calendar, churn, cleaning, credit, forecast, service
 from mercata.plans import dashboards as db
 from mercata.plans import marts
 from mercata.plans import operations as op
@@ -424,3 +424,11 @@ def sales_calendar(spark: SparkSession, root: str, start: str = "2021-01-01", en
     """The time dimension, written to the warehouse in place of the old one."""
     days = calendar.sales_calendar(c.transactions(spark, root), c.promotions(spark, root), c.campaigns(spark, root), start, end)
     return c.stored(days, root, ANALYTICS, "CALENDRIER")
+
+
+def promotion_lift_range(spark: SparkSession, root: str, seed: int = 1) -> DataFrame:
+    return op.promotion_lift_range(c.transactions(spark, root), c.promotions(spark, root), seed)
+
+
+def demand_forecast(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    return forecast.demand_forecast(c.transactions(spark, root), as_of)
