@@ -39,3 +39,12 @@ def test_verdicts_equal_trying_every_rule(spark, rules):
 
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string"), rule_table(spark, RULES), ["page_id"]).count() == 0
+
+
+def test_clashing_columns_repeated_rows_and_hosts_of_many_labels(spark):
+    urls = ["http://" + "a." * 15000 + "example.com/en/x", "http://example.net/fr/", "http://example.net/fr/", None]
+    pages = spark.createDataFrame([(i, u, "mine", "mine") for i, u in enumerate(urls)], "page_id long, url string, host string, keys string")
+    found = filter_urls(pages, rule_table(spark, RULES), ["page_id", "host", "keys", "url"]).orderBy("page_id").collect()
+    assert [(r["keys"], r.rule, r.verdict) for r in found] == [
+        ("mine", "example.com/en/", "block"), ("mine", "net/fr/", "block"), ("mine", "net/fr/", "block"), ("mine", None, "allow")]
+    assert [r.url for r in found] == urls and found[1].host == "example.net"
