@@ -57,14 +57,30 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return repeat_rows(duplicate_groups(df, count_as="_n"), "_n")
 
 
+def json_normal_form(column: str) -> Column:
+    """Text that equal JSON objects share: keys sorted, no spacing, numbers written one way.
+
+    A number in exponent form is read as a double; below 10^20 and with up to 18
+    decimals it is written like any other, so ``1e1`` equals ``10`` and ``10.0``.
+    This holds for the object's own fields; nested ones keep what they have.
+    """
+    number = "try_cast(CAST(e.value AS DOUBLE) AS DECIMAL(38, 18))"
+    plain = f"to_json(parse_json(CAST({number} AS STRING)))"
+    exact = f"CAST({number} AS DOUBLE) = CAST(e.value AS DOUBLE)"
+    value = f"CASE WHEN schema_of_variant(e.value) = 'DOUBLE' AND {exact} THEN {plain} ELSE to_json(e.value) END"
+    fields = f"transform(map_entries(CAST(parse_json({column}) AS MAP<STRING, VARIANT>)), e -> struct(e.key, {value} AS value))"
+    return F.when(F.expr(f"schema_of_variant(parse_json({column})) LIKE 'OBJECT%'"), F.to_json(F.array_sort(F.expr(fields)))).otherwise(
+        F.to_json(F.parse_json(column)))
+
+
 def duplicate_json(df: DataFrame, column: str = "raw_data", out: str = "RAW_DATA") -> DataFrame:
     """Every row whose JSON object equals another row's, as its original text.
 
     Objects are equal when they hold the same keys with equal values; key
-    order and spacing do not matter, but ``12`` and ``"12"`` differ.  The
-    normal form is the variant's JSON text, whose keys are sorted.
+    order, spacing and the way a number is written do not matter, but ``12``
+    and ``"12"`` differ.
     """
-    norm = F.to_json(F.parse_json(F.col(column)))
+    norm = json_normal_form(column)
     texts = df.groupBy(norm.alias("_norm"), F.col(column).alias(out)).agg(
         F.count(F.lit(1)).alias("_n")
     )

@@ -161,6 +161,15 @@ def test_duplicate_json_ignores_key_order_not_types(spark):
     assert got == sorted(['{"a": 1, "b": "x"}', '{"b": "x",  "a": 1}'])
 
 
+def test_duplicate_json_compares_numbers_by_value(spark):
+    # Made-up JSON objects, the equal ones in one group.
+    groups = [['{"a": 10}', '{"a":1e1}', '{"a": 10.0}'], ['{"a": -0.0, "b": null}', '{"b": null, "a": 0}'], ['{"a": 1.5E3}', '{"a": 1500.00}'],
+              ['{"a": "10"}'], ['{"a": 1e-30}'], ['{"a": null}'], ["{}"], ["[10]"]]
+    df = spark.createDataFrame([(text,) for group in groups for text in group], "raw_data string")
+    got = sorted(r.RAW_DATA for r in duplicates.duplicate_json(df).collect())
+    assert got == sorted(text for group in groups if len(group) > 1 for text in group)
+
+
 def test_keep_first_orders_nulls_last(spark):
     df = spark.createDataFrame(
         [("T1", None, 5.0, "x"), ("T1", dt.date(2024, 1, 1), 1.0, "z"), ("T1", dt.date(2024, 1, 1), 3.0, "y"),
