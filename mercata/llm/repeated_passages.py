@@ -15,9 +15,10 @@ A passage is a string of ``length`` bytes (400) that starts in two places.
 4. Where a match is long enough to hold a whole passage, the passages in it are
    compared exactly, which settles its first and last byte.
 
-A stretch travels only if its anchor is shared.  An anchor with very many
-different surroundings is split by a second anchor, taken with other hashes,
-so no task gathers a large group.
+A stretch travels only if its anchor is shared.  Very many different stretches
+can share an anchor, at the edges of a notice that millions of documents carry.
+They don't meet in one task: their passages are counted by hash, first within
+each slice of text, so that a frequent one leaves a slice as one row.
 """
 
 from __future__ import annotations
@@ -37,13 +38,13 @@ from mercata.llm.run_length_index import RunLengthIndex
 from mercata.llm.tables import read_table, stored
 
 LENGTH = 400
-#: An anchor with more different surroundings than this is split by a second one.
+#: Passages around an anchor with more different surroundings than this are counted, not indexed.
 CROWDED = 5000
 #: Text indexed at a time, but for groups that are larger themselves.
 INDEX_BYTES = 2 << 20
 #: A phrase ends on average once in so many bytes.
 PHRASE_BYTES = 16
-SECOND = np.uint64(0xA24BAED4963EE407)
+GROUP_FACTOR = np.uint64(0xA24BAED4963EE407)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +58,7 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:size - width + 1], ahead[width - 1:size])
 
 
-def anchored_runs(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, salt: np.uint64 = np.uint64(0)) -> tuple[np.ndarray, ...]:
+def anchored_runs(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """``(text, first, last, anchor)`` of the runs of string starts that share an anchor.
 
     The texts stand at ``starts:ends`` of the buffer behind ``sums``; strings
@@ -68,7 +69,7 @@ def anchored_runs(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, length
     at = np.arange(len(sums) - gram)
     if len(sums) <= length:
         return none, none, none, none.astype(np.uint64)
-    grams = mixed(span_hashes(sums, at, at + gram) ^ salt)
+    grams = mixed(span_hashes(sums, at, at + gram))
     # The upper half compares, the lower half names the place and lets the first of equals win.
     places = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     anchors = (window_minima(places, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -103,29 +104,55 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         ], names=["anchor", "stretch", "key", "mark", "first", "span"])
 
 
+def _wanted(part: pa.RecordBatch, starts: np.ndarray) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
+    """The columns of the stretches asked for, with their first and last string start in the slice."""
+    wanted = part.column(1)
+    text = np.repeat(np.arange(len(wanted)), pa.compute.list_value_length(wanted).to_numpy())
+    columns = dict(zip((f.name for f in wanted.type.value_type), wanted.flatten().flatten()))
+    first = columns["first"].to_numpy() + starts[text]
+    return columns, first, first + columns["span"].to_numpy()
+
+
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of each stretch asked for, in pieces of one group, for rows ``(body, wanted)``."""
+    """The text of each stretch asked for, for rows ``(body, wanted)``."""
     for part, buffer, starts, _ in _slices(batches, 0):
-        wanted = part.column(1)
-        text = np.repeat(np.arange(len(wanted)), pa.compute.list_value_length(wanted).to_numpy())
-        columns = dict(zip((f.name for f in wanted.type.value_type), wanted.flatten().flatten()))
-        first = columns["first"].to_numpy() + starts[text]
-        span, crowded = columns["span"].to_numpy().astype(np.int64), columns["crowded"].to_numpy(zero_copy_only=False)
-        group, source, whole_first = columns["anchor"].to_numpy(), np.arange(len(first)), first
-        if crowded.any():
-            sums = prefix_hashes(np.frombuffer(buffer, dtype=np.uint8))
-            full, plain = np.flatnonzero(crowded), np.flatnonzero(~crowded)
-            piece, begin, last, second = anchored_runs(sums, first[full], first[full] + span[full] + length, length, SECOND)
-            source = np.concatenate((plain, full[piece]))
-            group = np.concatenate((group[plain], group[full[piece]] ^ second.view(np.int64)))
-            first, span = np.concatenate((first[plain], begin)), np.concatenate((span[plain], last - begin))
-        lead = first - whole_first[source]
-        bodies = [buffer[a:b] for a, b in zip(first.tolist(), (first + span + length).tolist())]
-        take = pa.array(source)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(group), columns["anchor"].take(take), columns["stretch"].take(take), columns["copies"].take(take), pa.array(lead), pa.array(bodies, pa.binary())],
-            names=["group", "anchor", "stretch", "copies", "lead", "body"],
-        )
+        columns, first, last = _wanted(part, starts)
+        bodies = [buffer[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
+        yield pa.RecordBatch.from_arrays([columns["anchor"], columns["stretch"], columns["copies"], pa.array(bodies, pa.binary())], names=["anchor", "stretch", "copies", "body"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The strings in the stretches asked for, as ``(anchor, stretch, string, copies, start, end)``.
+
+    A string that its slice of text holds once is a row.  One that it holds more
+    often is a row without a stretch, for the other slices to know; where it
+    stands is settled, and covers bytes in a row without a string.
+    """
+    for part, buffer, starts, _ in _slices(batches, 0):
+        columns, first, last = _wanted(part, starts)
+        sums = prefix_hashes(np.frombuffer(buffer, dtype=np.uint8))
+        counts = last - first + 1
+        own = np.repeat(np.arange(len(first)), counts)
+        start = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin = first[own] + start
+        _, at, kind = np.unique(mixed(span_hashes(sums, begin, begin + length)), return_index=True, return_inverse=True)
+        copies = np.bincount(kind, weights=columns["copies"].to_numpy()[own], minlength=len(at)).astype(np.int64)
+        string = mixed(span_hashes(sums, begin[at], begin[at] + length)).view(np.int64)
+        again = copies > 1
+        # The strings of a stretch all hold its anchor, so what they cover is one range.
+        settled = np.flatnonzero(again[kind])
+        edges = np.flatnonzero(np.diff(own[settled], prepend=-1))
+        ends = settled[np.append(edges[1:], len(settled)) - 1] if len(settled) else settled
+        row = np.concatenate((at, settled[edges]))
+        ranges = len(edges)
+        take = pa.array(own[row])
+        yield pa.RecordBatch.from_arrays([
+            columns["anchor"].take(take),
+            pa.array(columns["stretch"].to_numpy()[own[row]], mask=np.concatenate((again, np.zeros(ranges, bool)))),
+            pa.array(np.concatenate((string, np.zeros(ranges, np.int64))), mask=np.arange(len(row)) >= len(at)),
+            pa.array(np.concatenate((copies, np.zeros(ranges, np.int64)))),
+            pa.array(start[row]), pa.array(np.concatenate((start[at], start[ends])) + length),
+        ], names=["anchor", "stretch", "string", "copies", "start", "end"])
 
 
 def repeated_starts(bodies: list[bytes], groups: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +184,7 @@ def repeated_starts(bodies: list[bytes], groups: np.ndarray, copies: np.ndarray,
     stretch = np.repeat(long, counts)
     start = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
     begin = starts[stretch] + start
-    keys = mixed(span_hashes(sums, begin, begin + length)) ^ mixed(groups[stretch].view(np.uint64) * SECOND)
+    keys = mixed(span_hashes(sums, begin, begin + length)) ^ mixed(groups[stretch].view(np.uint64) * GROUP_FACTOR)
     order = np.argsort(keys)
     edges = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
     several = np.add.reduceat(copies[stretch[order]], edges) > 1 if len(order) else np.zeros(0, bool)
@@ -166,22 +193,21 @@ def repeated_starts(bodies: list[bytes], groups: np.ndarray, copies: np.ndarray,
 
 
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """``(anchor, stretch, start, end)`` of the repeated bytes in stretches sorted by group."""
+    """``(anchor, stretch, start, end)`` of the repeated bytes in stretches sorted by anchor."""
     rows: list[pa.RecordBatch] = []
     size = 0
 
     def found(part: pa.Table) -> pa.RecordBatch:
-        stretch, start = repeated_starts(part["body"].to_pylist(), part["group"].to_numpy(), part["copies"].to_numpy(), length)
+        stretch, start = repeated_starts(part["body"].to_pylist(), part["anchor"].to_numpy(), part["copies"].to_numpy(), length)
         new = np.flatnonzero(np.concatenate(([True], (np.diff(stretch) != 0) | (np.diff(start) != 1)))) if len(start) else np.zeros(0, np.int64)
         own = pa.array(stretch[new])
-        lead = part["lead"].to_numpy()[stretch[new]]
         last = start[np.append(new[1:], len(start)) - 1] if len(start) else start
-        columns = [part["anchor"].take(own).combine_chunks(), part["stretch"].take(own).combine_chunks(), pa.array(start[new] + lead), pa.array(last + lead + length)]
+        columns = [part["anchor"].take(own).combine_chunks(), part["stretch"].take(own).combine_chunks(), pa.array(start[new]), pa.array(last + length)]
         return pa.RecordBatch.from_arrays([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns], names=["anchor", "stretch", "start", "end"])
 
     for batch in batches:
         group = batch.column(0).to_numpy()
-        bodies = pa.compute.binary_length(batch.column(5)).to_numpy()
+        bodies = pa.compute.binary_length(batch.column(3)).to_numpy()
         begin = 0
         for edge in [*(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]:
             if rows and size >= INDEX_BYTES and rows[-1].column(0)[-1].as_py() != group[begin]:
@@ -213,6 +239,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(list(c), k) for c, k in zip(columns, kinds))], names=["key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
 
+def _counted(strings: DataFrame) -> DataFrame:
+    """``(anchor, stretch, start, end)`` of the repeated bytes, from the rows of :func:`_strings`."""
+    several = strings.filter("string is not null").groupBy("anchor", "string").agg(F.sum("copies").alias("places")).filter("places > 1").drop("places")
+    found = strings.filter("stretch is not null").join(several, ["anchor", "string"])
+    covered = found.select("anchor", "stretch", "start", "end").union(strings.filter("string is null").select("anchor", "stretch", "start", "end"))
+    return covered.groupBy("anchor", "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """For every row its ``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``removed``.
 
@@ -236,12 +270,19 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = stored(shared.repartition(files), "stretches")
     whole = shared.filter("copies > 1").select("anchor", "stretch", F.lit(0).cast("long").alias("start"), (F.col("span") + length).cast("long").alias("end"))
 
-    wanted = shared.filter("surroundings > 1").groupBy("key", "mark").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "first", "span", (F.col("surroundings") > crowded).alias("crowded"))).alias("wanted"))
     same = lambda other: F.col("key").eqNullSafe(F.col(f"{other}_key")) & (F.col("mark") == F.col(f"{other}_mark"))
     named = lambda frame, other: frame.withColumnsRenamed({"key": f"{other}_key", "mark": f"{other}_mark"})
-    texts = bodies.join(named(wanted, "wanted"), same("wanted")).select("body", "wanted")
-    pieces = texts.mapInArrow(partial(_stretches, length=length), "group long, anchor long, stretch long, copies long, lead long, body binary")
-    parts = pieces.repartition("group").sortWithinPartitions("group").mapInArrow(partial(_compare, length=length), "anchor long, stretch long, start long, end long")
+
+    def texts(stretches: DataFrame) -> DataFrame:
+        wanted = stretches.groupBy("key", "mark").agg(F.collect_list(F.struct("anchor", "stretch", "copies", "first", "span")).alias("wanted"))
+        return bodies.join(named(wanted, "wanted"), same("wanted")).select("body", "wanted")
+
+    pieces = texts(shared.filter(F.col("surroundings").between(2, crowded))).mapInArrow(partial(_stretches, length=length), "anchor long, stretch long, copies long, body binary")
+    parts = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_compare, length=length), "anchor long, stretch long, start long, end long")
+    frequent = shared.filter(F.col("surroundings") > crowded)
+    if not frequent.isEmpty():
+        strings = texts(frequent).mapInArrow(partial(_strings, length=length), "anchor long, stretch long, string long, copies long, start long, end long")
+        parts = parts.union(_counted(stored(strings, "strings")))
 
     hits = places.join(whole.union(parts), ["anchor", "stretch"])
     spans = hits.groupBy("key", "mark").agg(F.collect_set(F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))).alias("spans"))

@@ -51,6 +51,14 @@ def test_cuts_equal_counting_every_string(spark, length, crowded):
     assert [i for i in range(len(texts)) if found[i] != wanted[i]] == []
 
 
+def test_a_notice_in_many_documents_gathers_in_no_task(spark):
+    notice = prose(5, 130)
+    texts = [f"{prose(1000 + i, 60)} {notice} {prose(9000 + i, 60)}" for i in range(900)] + [prose(7, 90) + notice[:399], notice[3:] + "."]
+    found = {r.doc_id: tuple(r)[1:5] for r in cut_repeated_passages(documents(spark, texts), crowded=50).collect()}
+    wanted = list(plain_cut(texts, 400))
+    assert [i for i in range(len(texts)) if found[i] != wanted[i]] == []
+
+
 def test_repeated_rows_are_places_of_their_own(spark):
     docs = documents(spark, [prose(1, 200), prose(2, 200)])
     found = cut_repeated_passages(docs.union(docs.filter("doc_id = 1"))).collect()
