@@ -101,7 +101,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     marked = saved(fingerprinted(docs.select(F.col(key).alias("key"), F.col(text).alias("body")), ["key"], "body", words))
     prints = marked.groupBy(F.col("fingerprint").alias("f")).agg(F.min("key").alias("first"))
-    roots = components(links(prints.select("f"), distance)).select(F.col("node").alias("f"), "root")
+    # A fingerprint without a root is its own; leaving those out spares a shuffle on the roots.
+    roots = components(links(prints.select("f"), distance)).filter("node != root").select(F.col("node").alias("f"), "root")
     grouped = prints.join(roots, "f", "left").select("f", "first", F.coalesce("root", "f").alias("root"))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(names, "root").select(F.col("f").alias("fingerprint"), "component_id")
