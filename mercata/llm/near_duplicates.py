@@ -61,11 +61,15 @@ def _index(prints: DataFrame) -> DataFrame:
 
 
 def _meet(index: DataFrame, key: list[str], distance: int) -> DataFrame:
-    """Pairs under one key whose left-out bits differ (or, with none left out, each pair once)."""
+    """Pairs under one key whose left-out bits differ (or, with none left out, each pair once).
+
+    Spark sees the few fingerprints that it read and not the many entries made of
+    each, so without the hint it may broadcast the whole index through the driver.
+    """
     left = index.filter("bit is null or bit = 0").select(F.col("f").alias("u"), *key, F.col("bit").alias("b"))
     right = index.filter("bit is null or bit = 1").select(F.col("f").alias("v"), *key)
     close = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= distance
-    return left.join(right, key).filter(close & (F.col("b").isNotNull() | (F.col("u") < F.col("v")))).select("u", "v")
+    return left.join(right.hint("merge"), key).filter(close & (F.col("b").isNotNull() | (F.col("u") < F.col("v")))).select("u", "v")
 
 
 def links(prints: DataFrame, distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:

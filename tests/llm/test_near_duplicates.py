@@ -5,6 +5,7 @@ import xxhash
 from llm_cases import SCHEMA, documents, odd_texts, prose
 from mercata.llm.components import components
 from mercata.llm.near_duplicates import keep_one_of_each, links, near_duplicate_groups
+from pyspark.sql import functions as F
 
 
 def plain_fingerprint(text):
@@ -50,6 +51,16 @@ def test_links_are_complete_with_and_without_crowded_halves(spark):
         assert {frozenset(r) for r in links(frame, crowded=crowded).collect()} == wanted
 
 
+def test_the_index_is_never_broadcast(spark, capsys):
+    """Few fingerprints make many index entries, which must not pass through the driver."""
+    prints = spark.range(2000).groupBy(F.xxhash64("id").alias("f")).count().select("f")
+    pairs = links(prints)
+    pairs.collect()
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]
