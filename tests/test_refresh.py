@@ -81,3 +81,13 @@ def test_equal_fingerprints_need_equal_combinations(spark, tables):
     rest = [t.limit(0) for t in now[2:]]
     one, two, other = (rf.day_states(*s, *rest).collect() for s in ((sale.union(sale), promo), (sale, promo.union(promo)), (sale.union(sale), promos)))
     assert one == two and one != other
+
+
+@pytest.mark.parametrize("folders", ["ANNEE", "TRANSACTION_DATE"])
+def test_mart_rows_are_written_without_sorting_them(spark, tables, tmp_path, folders):
+    """The sales come sorted to the joins, so a task writes one folder after the other and spills nothing."""
+    mart = marts.sales_enriched(*tables[0], folders=folders)
+    years = [[r[0] for r in rows] for rows in mart.select(folders).rdd.glom().collect()]
+    assert any(len(set(rows)) > 1 for rows in years) or folders == "ANNEE"
+    for rows in years:
+        assert rows == sorted(rows, key=lambda v: (v is not None, v))
