@@ -3,8 +3,9 @@
 Everything here aggregates first: a group of identical rows is collapsed to
 one row and a count by partial (map-side) aggregation before any shuffle, so
 a single value repeated across a third of the table costs no more than any
-other.  Copies are re-emitted from the count in bounded pieces rather than
-by joining the table back to itself.
+other.  That first aggregation holds its task's different rows in memory, so
+the rows are dealt out in small parts before it.  Copies are re-emitted from
+the count in bounded pieces rather than by joining the table back to itself.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercata.operators.partitioning import ensure_parallelism
+from mercata.operators.partitioning import ensure_parallelism, in_small_tasks
 
 # Copies of one group emitted by a single generator row.
 PIECE = 100_000
@@ -91,7 +92,7 @@ def duplicate_json(df: DataFrame, column: str = "raw_data", out: str = "RAW_DATA
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows (NULLs compare equal)."""
-    return df.dropDuplicates()
+    return in_small_tasks(df).dropDuplicates()
 
 
 NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")

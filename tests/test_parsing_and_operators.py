@@ -204,6 +204,25 @@ def test_ensure_parallelism_spreads_single_split_inputs(spark, root):
     assert ensure_parallelism(wide, min_partitions=4) is wide
 
 
+def test_in_small_tasks_spreads_the_equal_rows_of_one_split(spark):
+    from mercata.operators.partitioning import in_small_tasks
+
+    one_split = spark.range(0, 5000, 1, 1).select(F.lit("same").alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = in_small_tasks(one_split).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in tasks) == 5000
+    assert max(r["count"] for r in tasks) < 200
+
+
+@pytest.mark.parametrize("compare", [duplicates.deduplicate])
+def test_whole_rows_are_dealt_out_before_they_are_compared(spark, capsys, compare):
+    compare(spark.createDataFrame([('{"a": 1}',)], "raw_data string")).explain()
+    assert "REBALANCE" in capsys.readouterr().out
+
+
 def test_numbers_and_dates_end_where_the_text_ends(spark):
     df = spark.createDataFrame([("12\n", "12\r\n", "2023-01-02\n")], "a string, b string, d string")
     assert tuple(df.select(parsing.parse_number("a"), parsing.parse_spaced_number("b"), parsing.parse_date("d"), *parsing.split_timestamp("d")).first()) == (None,) * 5
