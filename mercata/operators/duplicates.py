@@ -44,7 +44,7 @@ def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None, count_
     """One row per value of ``columns`` occurring more than once, with its count."""
     cols = list(columns or df.columns)
     return (
-        df.groupBy(*cols)
+        in_small_tasks(df.select(*cols)).groupBy(*cols)
         .agg(F.count(F.lit(1)).alias(count_as))
         .where(F.col(count_as) > 1)
     )
@@ -82,7 +82,7 @@ def duplicate_json(df: DataFrame, column: str = "raw_data", out: str = "RAW_DATA
     and ``"12"`` differ.
     """
     norm = json_normal_form(column)
-    texts = df.groupBy(norm.alias("_norm"), F.col(column).alias(out)).agg(
+    texts = in_small_tasks(df.select(column)).groupBy(norm.alias("_norm"), F.col(column).alias(out)).agg(
         F.count(F.lit(1)).alias("_n")
     )
     total = F.sum("_n").over(Window.partitionBy("_norm"))

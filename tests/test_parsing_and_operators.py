@@ -217,7 +217,7 @@ def test_in_small_tasks_spreads_the_equal_rows_of_one_split(spark):
     assert max(r["count"] for r in tasks) < 200
 
 
-@pytest.mark.parametrize("compare", [duplicates.deduplicate])
+@pytest.mark.parametrize("compare", [duplicates.deduplicate, duplicates.duplicate_rows, duplicates.duplicate_json])
 def test_whole_rows_are_dealt_out_before_they_are_compared(spark, capsys, compare):
     compare(spark.createDataFrame([('{"a": 1}',)], "raw_data string")).explain()
     assert "REBALANCE" in capsys.readouterr().out
