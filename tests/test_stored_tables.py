@@ -26,6 +26,11 @@ def test_the_stored_mart_keeps_its_columns_and_types(spark, small_root):
     assert reports.sales_enriched(spark, small_root).dtypes == plan.dtypes
 
 
+def test_stored_tables_are_compressed_closely(spark, small_root):
+    files = reports.sales_enriched(spark, small_root).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_panels_take_lists_with_null(spark, odd_root):
     every = {r.REGION: r.NB_TRANSACTIONS for r in reports.sales_by_region(spark, odd_root).collect()}
     assert {r.REGION: r.NB_TRANSACTIONS for r in reports.sales_by_region(spark, odd_root, regions=[]).collect()} == every
