@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
@@ -70,3 +71,17 @@ def test_list_and_peek(spark, tmp_path):
     assert listed[0].SIZE_BYTES == len("x,y,z,w\n1,2,3,4\n5,6,7,8\n")
     peek = files.peek_file(spark, str(tmp_path / "a.csv"), ncols=3, n=2).collect()
     assert [tuple(r) for r in peek] == [("x", "y", "z"), ("1", "2", "3")]
+
+
+def test_gzipped_sources_load_like_plain_ones(spark, tmp_path):
+    # Made-up rows.
+    names = {"promotions": "id,category,type,discount,start,end,region\nP1,Pantry,,0.1,2024-01-01,2024-01-02,North\n",
+             "product_reviews": "a\tb\n\n", "inventory": '[\n{"a": 1}\n,{"a": 2}\n]\n'}
+    for name, text in names.items():
+        folder = tmp_path / SOURCES[name].file_name
+        folder.mkdir()
+        (folder / f"part-0{folder.suffix}.gz").write_bytes(gzip.compress(text.encode()))
+    rows = {name: sorted(map(tuple, files.read_source(spark, str(tmp_path), SOURCES[name]).collect()), key=str) for name in names}
+    assert rows["promotions"] == [("P1", "Pantry", None, "0.1", "2024-01-01", "2024-01-02", "North")]
+    assert rows["product_reviews"] == [("a\tb",), (None,)]
+    assert rows["inventory"] == [('{"a": 1}',), ('{"a": 2}',)]
